@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hujan.operators import analysis, audit, history, loading, quality, reports, stations
+from hujan.operators import analysis, audit, history, loading, outcomes, quality, reports, stations
 from hujan.sources import archive, tables
 
 # The network's reference station, charted by default.
@@ -254,3 +254,15 @@ def payload_quarantine(spark, base_dir):
 
 def fetch_outcomes(spark, base_dir):
     return archive.fetch_outcomes(tables.archive_responses(spark, base_dir))
+
+
+# What loads would do
+
+def daily_load_audit(spark, base_dir):
+    return outcomes.daily_load_audit(tables.archive_responses(spark, base_dir),
+                                     tables.cities(spark, base_dir))
+
+
+def upsert_effects(spark, base_dir):
+    return outcomes.upsert_effects(tables.raw_readings(spark, base_dir), tables.cities(spark, base_dir),
+                                   tables.readings(spark, base_dir))

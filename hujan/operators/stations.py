@@ -86,37 +86,35 @@ def orphan_readings(readings: DataFrame, cities: DataFrame) -> DataFrame:
     return readings.join(small_side(cities.select("city_id")), "city_id", "left_anti")
 
 
-def check_constraints(cities: DataFrame, readings: DataFrame) -> DataFrame:
-    """Rows breaking the key, uniqueness, not-null and name-length rules, one row per rule and key."""
-    def txt(c):
-        return F.coalesce(F.col(c).cast("string"), F.lit("null"))
+def _txt(c):
+    return F.coalesce(F.col(c).cast("string"), F.lit("null"))
+
 
-    def repeated_or_null(df, keys, key_text, table, rule):
+def _violations(df, keys, key_text, table, rule, where=None, repeated=False):
+    """One row per offending key: rows matching ``where``, or keys null or repeated."""
+    if where is not None:
+        df = df.where(where)
+    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    if repeated:
         null_part = None
         for k in keys:
             cond = F.col(k).isNull()
             null_part = cond if null_part is None else null_part | cond
-        grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-        bad = grouped.where(null_part | (F.col("rows") > 1))
-        return bad.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+        grouped = grouped.where(null_part | (F.col("rows") > 1))
+    return grouped.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                           key_text.alias("key_text"), F.col("rows").cast("long").alias("rows"))
 
-    def per_key(df, cond, keys, key_text, table, rule):
-        return (df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                        key_text.alias("key_text"), F.col("rows").cast("long").alias("rows")))
 
-    reading_key = F.concat(txt("city_id"), F.lit("|"), txt("reading_date"))
+def check_cities(cities: DataFrame) -> DataFrame:
+    """Stations breaking the key, unique-name, not-null or name-length rules."""
     parts = [
-        repeated_or_null(cities, ["city_id"], txt("city_id"), "cities", "primary key"),
-        repeated_or_null(cities, ["city_name"], txt("city_name"), "cities", "unique name"),
-        per_key(cities, F.col("latitude").isNull() | F.col("longitude").isNull()
-                | F.col("created_at").isNull(), ["city_id"], txt("city_id"), "cities", "not null"),
-        per_key(cities, F.char_length("city_name") > MAX_NAME_LENGTH, ["city_id"], txt("city_id"),
-                "cities", "name length"),
-        repeated_or_null(readings, ["city_id", "reading_date"], reading_key, "readings", "primary key"),
-        per_key(readings, F.col("loaded_at").isNull(), ["city_id", "reading_date"], reading_key,
-                "readings", "not null"),
+        _violations(cities, ["city_id"], _txt("city_id"), "cities", "primary key", repeated=True),
+        _violations(cities, ["city_name"], _txt("city_name"), "cities", "unique name", repeated=True),
+        _violations(cities, ["city_id"], _txt("city_id"), "cities", "not null",
+                    where=F.col("latitude").isNull() | F.col("longitude").isNull()
+                    | F.col("created_at").isNull()),
+        _violations(cities, ["city_id"], _txt("city_id"), "cities", "name length",
+                    where=F.char_length("city_name") > MAX_NAME_LENGTH),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -124,7 +122,24 @@ def check_constraints(cities: DataFrame, readings: DataFrame) -> DataFrame:
     return out
 
 
+def check_readings(readings: DataFrame) -> DataFrame:
+    """Readings breaking the key or not-null rules."""
+    key = F.concat(_txt("city_id"), F.lit("|"), _txt("reading_date"))
+    return _violations(readings, ["city_id", "reading_date"], key, "readings", "primary key",
+                       repeated=True).unionByName(
+        _violations(readings, ["city_id", "reading_date"], key, "readings", "not null",
+                    where=F.col("loaded_at").isNull()))
+
+
+def check_constraints(cities: DataFrame, readings: DataFrame) -> DataFrame:
+    """Rows breaking the key, uniqueness, not-null and name-length rules, one row per rule and key.
+
+    The storage enforces none of these, so loads run the checks before writing.
+    """
+    return check_cities(cities).unionByName(check_readings(readings))
+
+
 __all__ = [
     "resolve_city_id", "unknown_city_names", "request_plan", "new_city_candidates",
-    "sync_city_dimension", "orphan_readings", "check_constraints",
+    "sync_city_dimension", "orphan_readings", "check_constraints", "check_cities", "check_readings",
 ]

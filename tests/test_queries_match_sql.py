@@ -59,6 +59,14 @@ CASES = {
     "missing_yesterday": (jobs.missing_yesterday, {"as_of": AS_OF}),
     "stuck_runs": (jobs.stuck_runs, {"now": "2027-01-01 00:00:00+00", "hours": 6}),
     "request_plan": (jobs.request_plan, {"start_date": DAY, "end_date": DAY}),
+    "daily_load_audit": (jobs.daily_load_audit, {}),
+    "upsert_effects": (jobs.upsert_effects, {}),
+}
+
+SOURCE_CASES = {
+    "payload_to_rows": jobs.payload_to_rows,
+    "payload_quarantine": jobs.payload_quarantine,
+    "fetch_outcomes": jobs.fetch_outcomes,
 }
 
 
@@ -75,3 +83,12 @@ def test_query_matches_sql(spark, folder, name):
     got = spark_rows(job(spark, folder))
     only_spark, only_sql = diff(got, expected)
     assert not only_spark and not only_sql, (name, len(got), len(expected), only_spark, only_sql)
+
+
+@pytest.mark.parametrize("name", sorted(SOURCE_CASES))
+def test_archive_query_matches_sql(spark, folder, name):
+    con = duck(folder)
+    expected = duck_rows(con, load_sql("hujan.sources", name))
+    got = spark_rows(SOURCE_CASES[name](spark, folder))
+    only_spark, only_sql = diff(got, expected)
+    assert not only_spark and not only_sql, (name, len(got), len(expected), only_spark, only_sql)
