@@ -29,7 +29,7 @@ def write_city_dimension(spark: SparkSession, city_list: DataFrame, cities: Data
     broken = check_cities(updated).where("rule IN ('primary key', 'unique name')").limit(5).collect()
     if broken:
         raise ConstraintError(f"stations table would break: {broken}")
-    updated.write.mode("overwrite").parquet(target)
+    updated.write.mode("errorifexists").parquet(target)
     report = f"{target.rstrip('/')}_names_too_long"
-    too_long.write.mode("overwrite").parquet(report)
+    too_long.write.mode("errorifexists").parquet(report)
     return spark.read.parquet(target), spark.read.parquet(report)

@@ -62,7 +62,7 @@ def export_charts(spark: SparkSession, readings: DataFrame, cities: DataFrame, o
     rows = []
     for name, df in charts.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         rows.append((name, path))
     listing = spark.createDataFrame(rows, "chart string, path string")
     counted = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("chart"), "rows")

@@ -23,9 +23,28 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
-def _overwrite_table(path: str):
+SNAPSHOT = "epoch_id"
+
+
+def _write_snapshot(batch: DataFrame, path: str, epoch_id: int) -> None:
+    """Write the full current state as the snapshot of one micro-batch.
+
+    A re-run of the same micro-batch replaces only its own snapshot partition.
+    """
+    (batch.withColumn(SNAPSHOT, F.lit(epoch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT).parquet(path))
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest published snapshot of a complete-mode monitor table."""
+    table = spark.read.parquet(path)
+    last = table.agg(F.max(SNAPSHOT)).first()[0]
+    return table.where(F.col(SNAPSHOT) == last).drop(SNAPSHOT)
+
+
+def _snapshots(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        _write_snapshot(batch, path, epoch_id)
     return write
 
 
@@ -35,12 +54,12 @@ def stream_reject_counts(spark: SparkSession, landing_dir: str, table_path: str,
     """Keep one running count per validation rule (``valid`` included) in streaming state.
 
     The counts live in the aggregation state of the checkpoint; after each
-    micro-batch the full table of counts (a handful of rows) replaces the
-    published one.
+    micro-batch the full table of counts (a handful of rows) is published as a
+    new snapshot (read the newest with ``latest_snapshot``).
     """
     counts = landed_stream(spark, landing_dir, max_files_per_trigger) \
         .groupBy(rules.rule().alias("rule")).agg(F.count(F.lit(1)).alias("rows"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_path))
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(_snapshots(table_path))
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now, processing_time).start()
 
@@ -88,7 +107,7 @@ def stream_run_audit(spark: SparkSession, log_dir: str, table_path: str, checkpo
             F.when(F.col("last.status") != F.lit(audit.RUNNING), F.col("last.recorded_at")).alias("finished_at"),
             F.col("last.status").alias("status"), F.col("last.rows_loaded").alias("rows_loaded"),
             F.col("last.error_message").alias("error_message"))
-        current.write.mode("overwrite").parquet(table_path)
+        _write_snapshot(current, table_path, epoch_id)
 
     writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
