@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from hujan.plans.lineage import checkpointed
+
 _PID = "__range_part"
 _W = "__weight"
 
@@ -28,7 +30,9 @@ def preceding_total(df: DataFrame, order: list[Column], weight: Column | None =
     ``order`` must be a total order (ties broken by a unique column) so that the
     result does not depend on scheduling.
     """
-    data = df.withColumn(_W, (weight if weight is not None else F.lit(1)).cast("long"))
+    # The rows are read three times (range sampling, numbering, partition
+    # sizes); materialise them once.
+    data = checkpointed(df.withColumn(_W, (weight if weight is not None else F.lit(1)).cast("long")))
     ranged = (data.repartitionByRange(partitions, *order) if partitions
               else data.repartitionByRange(*order)).withColumn(_PID, F.spark_partition_id())
     local = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -52,6 +56,7 @@ def rank_desc_nulls_first(df: DataFrame, value: str, name: str = "rank") -> Data
     one plus the number of rows ordered before it, found from a histogram of
     distinct values, which is then joined back on the value (null-safe).
     """
+    df = checkpointed(df)
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     ranked = preceding_total(hist, [F.col(value).desc_nulls_first()], weight=F.col("__n"),
                              name="__before")

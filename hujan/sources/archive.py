@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from hujan.functions.dates import strict_iso_date
 from hujan.schemas import CORRUPT_FIELD, DAILY_FIELDS, MEASURE_SOURCES, MEASURES, PAYLOAD
 
 PROBLEMS = ["http_error", "invalid_json", "missing_daily", "missing_array", "short_array"]
@@ -90,8 +91,8 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("problem").isNotNull()).alias("bad_responses"),
         F.sum(rows).cast("long").alias("raw_rows"),
-        F.min("start_date").alias("first_day"), F.max("end_date").alias("last_day"))
+        F.min(strict_iso_date(F.col("start_date"))).alias("first_day"),
+        F.max(strict_iso_date(F.col("end_date"))).alias("last_day"))
     return agg.select(
-        "fetch_id", "responses", "bad_responses", "raw_rows",
-        F.to_date("first_day").alias("first_day"), F.to_date("last_day").alias("last_day"),
+        "fetch_id", "responses", "bad_responses", "raw_rows", "first_day", "last_day",
         (F.col("bad_responses") == 0).alias("usable"))

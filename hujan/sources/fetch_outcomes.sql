@@ -22,6 +22,7 @@ WITH b AS (
 )
 SELECT fetch_id, count(*) AS responses, count(*) FILTER (WHERE problem IS NOT NULL) AS bad_responses,
        coalesce(sum(CASE WHEN problem IS NULL THEN json_array_length(j, '$.daily.time') ELSE 0 END), 0)::BIGINT AS raw_rows,
-       min(start_date)::DATE AS first_day, max(end_date)::DATE AS last_day,
+       min(try_strptime(start_date, '%Y-%m-%d'))::DATE AS first_day,
+       max(try_strptime(end_date, '%Y-%m-%d'))::DATE AS last_day,
        count(*) FILTER (WHERE problem IS NOT NULL) = 0 AS usable
 FROM c GROUP BY fetch_id
