@@ -48,19 +48,29 @@ def is_valid() -> Column:
     return ok & ~(_c("temp_min_c") > _c("temp_max_c")) & ~(_c("rainfall_mm") < 0)
 
 
+def missing_reason() -> Column:
+    """``missing value for F`` for the first missing measure, else null."""
+    return F.coalesce(*[F.when(is_missing(_c(m)), F.lit(f"missing value for {m}")) for m in MEASURES])
+
+
+def order_reason() -> Column:
+    """``temp_min_c (MIN) > temp_max_c (MAX)`` when the minimum exceeds the maximum, else null."""
+    return F.when(
+        _c("temp_min_c") > _c("temp_max_c"),
+        F.concat(F.lit("temp_min_c ("), number_text(_c("temp_min_c")),
+                 F.lit(") > temp_max_c ("), number_text(_c("temp_max_c")), F.lit(")")))
+
+
+def negative_reason() -> Column:
+    """``negative rainfall_mm (R)`` when rainfall is below zero, else null."""
+    return F.when(_c("rainfall_mm") < 0,
+                  F.concat(F.lit("negative rainfall_mm ("), number_text(_c("rainfall_mm")), F.lit(")")))
+
+
 def reason() -> Column:
     """Message of the first failing rule, or null for a valid reading."""
     missing = [F.when(is_missing(_c(m)), F.lit(f"missing value for {m}")) for m in MEASURES]
-    order = F.when(
-        _c("temp_min_c") > _c("temp_max_c"),
-        F.concat(F.lit("temp_min_c ("), number_text(_c("temp_min_c")),
-                 F.lit(") > temp_max_c ("), number_text(_c("temp_max_c")), F.lit(")")),
-    )
-    negative = F.when(
-        _c("rainfall_mm") < 0,
-        F.concat(F.lit("negative rainfall_mm ("), number_text(_c("rainfall_mm")), F.lit(")")),
-    )
-    return F.coalesce(*missing, order, negative)
+    return F.coalesce(*missing, order_reason(), negative_reason())
 
 
 def rule() -> Column:

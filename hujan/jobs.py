@@ -47,6 +47,18 @@ def validate_readings(spark, base_dir):
     return quality.validate_readings(tables.raw_readings(spark, base_dir))
 
 
+def check_missing(spark, base_dir):
+    return quality.check_missing(tables.raw_readings(spark, base_dir))
+
+
+def check_temp_order(spark, base_dir):
+    return quality.check_temp_order(tables.raw_readings(spark, base_dir))
+
+
+def check_negative_rain(spark, base_dir):
+    return quality.check_negative_rain(tables.raw_readings(spark, base_dir))
+
+
 def valid_readings(spark, base_dir):
     return quality.valid_readings(tables.raw_readings(spark, base_dir))
 
@@ -195,6 +207,20 @@ def extremes_in_period(spark, base_dir, as_of=None, days: int = CHART_PERIOD_DAY
     return analysis.extremes_in_period(*_rc(spark, base_dir), as_of, days)
 
 
+PIVOT_STATIONS = 4
+
+
+def moving_avg_pivot(spark, base_dir, city_names: list[str] | None = None):
+    """Wide moving-average chart data; by default the stations with the longest histories."""
+    readings, cities = _rc(spark, base_dir)
+    names = city_names or reports.longest_histories(readings, cities, PIVOT_STATIONS)
+    return reports.moving_avg_pivot(readings, cities, names)
+
+
+def monthly_climate(spark, base_dir):
+    return analysis.monthly_climate(*_rc(spark, base_dir))
+
+
 def rainfall_chart_data(spark, base_dir):
     return reports.rainfall_chart_data(*_rc(spark, base_dir))
 

@@ -175,3 +175,21 @@ def change_direction_counts(readings, cities) -> DataFrame:
     return dod.groupBy("city_id", "city_name").agg(
         F.count_if(c > 0).alias("warming_days"),
         F.count_if(c <= 0).alias("cooling_days")).drop("city_id")
+
+
+def monthly_climate(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per station and calendar month: readings, mean of daily means, hottest day, rain total and rainy days.
+
+    Means are exact decimal quotients rounded half away from zero; a rainy
+    day has more than 0.0 mm. Null measures are left out of their statistic.
+    """
+    named = _named(readings.select("city_id", "reading_date", "temp_max_c", "temp_mean_c", "rainfall_mm"),
+                   cities)
+    month = F.date_format("reading_date", "yyyy-MM").alias("month")
+    agg = named.groupBy("city_id", "city_name", month).agg(
+        F.count(F.lit(1)).alias("reading_days"),
+        F.round(F.sum("temp_mean_c") / F.count("temp_mean_c"), 1).cast(DecimalType(5, 1)).alias("mean_temp_c"),
+        F.max("temp_max_c").alias("hottest_temp_c"),
+        F.sum("rainfall_mm").cast(DecimalType(17, 1)).alias("total_rainfall_mm"),
+        F.count_if(F.col("rainfall_mm") > 0).alias("rainy_days"))
+    return agg.drop("city_id")

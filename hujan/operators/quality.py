@@ -24,6 +24,40 @@ def validate_readings(raw: DataFrame) -> DataFrame:
     ).withColumn("is_valid", F.col("reason").isNull())
 
 
+def _rule_check(raw: DataFrame, message) -> DataFrame:
+    return raw.select("ingest_seq", "batch_id", "city_name", "reading_date", message.alias("reason")) \
+        .where(F.col("reason").isNotNull())
+
+
+def check_missing(raw: DataFrame) -> DataFrame:
+    """Raw readings with a missing measure (null or NaN), naming the first one."""
+    return _rule_check(raw, rules.missing_reason())
+
+
+def check_temp_order(raw: DataFrame) -> DataFrame:
+    """Raw readings whose minimum exceeds the maximum (equal passes; missing values never compare)."""
+    return _rule_check(raw, rules.order_reason())
+
+
+def check_negative_rain(raw: DataFrame) -> DataFrame:
+    """Raw readings with negative rainfall (zero passes)."""
+    return _rule_check(raw, rules.negative_reason())
+
+
+def split_valid_rejected(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid rows and rejected rows (with reasons) of one batch, from a single annotation.
+
+    The annotated batch is checkpointed so both outputs read it instead of
+    re-reading and re-validating the input.
+    """
+    from hujan.plans.lineage import checkpointed
+    annotated = checkpointed(raw.select(*RAW_COLUMNS, rules.reason().alias("__reason")))
+    valid = annotated.where(F.col("__reason").isNull()).select(*RAW_COLUMNS)
+    rejected = annotated.where(F.col("__reason").isNotNull()).select(
+        F.struct(*RAW_COLUMNS).alias("record"), F.col("__reason").alias("reason"))
+    return valid, rejected
+
+
 def valid_readings(raw: DataFrame) -> DataFrame:
     """Raw readings that pass validation, all columns unchanged, repeats kept."""
     return raw.where(rules.is_valid()).select(*RAW_COLUMNS)

@@ -34,6 +34,12 @@ def extremes_chart_data(readings: DataFrame, cities: DataFrame) -> DataFrame:
         "position", "city_name", "series", "value")
 
 
+def longest_histories(readings: DataFrame, cities: DataFrame, k: int) -> list[str]:
+    """Names of the ``k`` stations with the most stored readings (ties by name): a top-k report."""
+    counts = analysis._named(readings.select("city_id"), cities).groupBy("city_name").count()
+    return [r[0] for r in counts.orderBy(F.col("count").desc(), "city_name").limit(k).collect()]
+
+
 def moving_avg_pivot(readings: DataFrame, cities: DataFrame, city_names: list[str]) -> DataFrame:
     """Wide moving-average chart data: a row per ISO day, a column per listed station.
 

@@ -96,3 +96,15 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     return agg.select(
         "fetch_id", "responses", "bad_responses", "raw_rows", "first_day", "last_day",
         (F.col("bad_responses") == 0).alias("usable"))
+
+
+def combine_batches(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate separately parsed row batches, keeping duplicates (``UNION ALL``).
+
+    Responses of one fetch are parsed in one multi-partition scan by
+    ``payload_to_rows``; this is for feeds parsed separately.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

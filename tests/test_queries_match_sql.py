@@ -60,6 +60,10 @@ CASES = {
     "stuck_runs": (jobs.stuck_runs, {"now": "2027-01-01 00:00:00+00", "hours": 6}),
     "request_plan": (jobs.request_plan, {"start_date": DAY, "end_date": DAY}),
     "daily_load_audit": (jobs.daily_load_audit, {}),
+    "check_missing": (jobs.check_missing, {}),
+    "check_temp_order": (jobs.check_temp_order, {}),
+    "check_negative_rain": (jobs.check_negative_rain, {}),
+    "monthly_climate": (jobs.monthly_climate, {}),
     "upsert_effects": (jobs.upsert_effects, {}),
 }
 
@@ -92,3 +96,19 @@ def test_archive_query_matches_sql(spark, folder, name):
     got = spark_rows(SOURCE_CASES[name](spark, folder))
     only_spark, only_sql = diff(got, expected)
     assert not only_spark and not only_sql, (name, len(got), len(expected), only_spark, only_sql)
+
+
+def test_moving_avg_pivot_matches_long_sql(spark, folder):
+    wide = jobs.moving_avg_pivot(spark, folder)
+    stations = [c for c in wide.columns if c != "reading_date"]
+    assert len(stations) == 4 and stations == sorted(stations)
+    got = [(r.reading_date, name, r[name]) for r in wide.collect() for name in stations
+           if r[name] is not None]
+    expected = [row for row in duck_rows(duck(folder), load_sql(OPS, "moving_avg_pivot")) if row[2] is not None]
+    only_spark, only_sql = diff(spark_rows_from(got), expected)
+    assert not only_spark and not only_sql, (only_spark, only_sql)
+
+
+def spark_rows_from(rows):
+    from tests.compare import norm
+    return [tuple(norm(x) for x in r) for r in rows]
