@@ -89,6 +89,16 @@ def check_storable(valid: DataFrame, cities: DataFrame) -> None:
             bad.withColumn("problem", loading.storable_problem()), ["problem", "city_name", "reading_date"]))
 
 
+def _tally(annotated: DataFrame, cities: DataFrame):
+    """Valid, rejected, unknown-station and unstorable counts in one aggregation."""
+    names = small_side(cities.select("city_name", F.lit(True).alias("__known")))
+    valid = F.col("__valid")
+    return annotated.join(names, "city_name", "left").agg(
+        F.count_if(valid).alias("ok"), F.count_if(~valid).alias("bad"),
+        F.count_if(valid & F.col("__known").isNull()).alias("unknown"),
+        F.count_if(valid & ~loading.is_storable()).alias("unstorable")).first()
+
+
 def _winners(valid: DataFrame, cities: DataFrame, order_cols: list[str], seq_col: str | None) -> DataFrame:
     """Latest valid row per station day, resolved to ids and stored types."""
     latest = valid.groupBy("city_name", "reading_date").agg(
@@ -116,16 +126,24 @@ def _annotate(rows: DataFrame) -> DataFrame:
 def load_rows(spark: SparkSession, store: ReadingsStore, rows: DataFrame, cities: DataFrame,
               order_cols: list[str], seq_col: str | None, targets: LoadTargets | None,
               load_id: str, now: dt.datetime | None = None) -> LoadResult:
-    """Validate, check, deduplicate and merge staged raw rows."""
-    annotated = _annotate(rows)
-    _write_side_tables(annotated, targets, load_id)
-    valid = annotated.where(F.col("__valid")).select(*rows.columns)
-    check_storable(valid, cities)
-    counts = annotated.agg(F.count_if("__valid").alias("ok"), F.count_if(~F.col("__valid")).alias("bad")).first()
-    winners = _winners(valid, cities, order_cols, seq_col)
-    keys = winners.count()
-    months = store.merge(winners, loaded_at=now) if keys else 0
-    return LoadResult(int(counts["ok"]), int(counts["bad"]), int(keys), months)
+    """Validate, check, deduplicate and merge raw rows.
+
+    The annotated rows are staged once; the side tables, the single counting
+    pass and the merge all read the stage.
+    """
+    annotated, path = stage(spark, _annotate(rows), f"rows-{load_id}")
+    try:
+        _write_side_tables(annotated, targets, load_id)
+        counts = _tally(annotated, cities)
+        valid = annotated.where(F.col("__valid")).select(*rows.columns)
+        if counts["unknown"] or counts["unstorable"]:
+            check_storable(valid, cities)
+        winners = _winners(valid, cities, order_cols, seq_col)
+        parts = store.merge(winners, loaded_at=now) if counts["ok"] else 0
+        keys = valid.select("city_name", "reading_date").distinct().count() if parts else 0
+        return LoadResult(int(counts["ok"]), int(counts["bad"]), int(keys), parts)
+    finally:
+        S.delete_path(spark, path)
 
 
 def stage(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, str]:

@@ -74,15 +74,6 @@ class BatchApplier:
     def apply(self, rows: DataFrame, epoch_id: int) -> None:
         now = self.clock()
         outcomes = loading.batch_outcomes(rows, self.cities)
-        ok = outcomes.where(F.col("outcome") == "success").select("batch_id")
-        valid = rows.join(F.broadcast(ok), "batch_id", "left_semi").where(rules.is_valid())
-        latest = valid.groupBy("city_name", "reading_date").agg(
-            F.max_by(F.struct("ingest_seq", *MEASURES), F.col("ingest_seq")).alias("w"))
-        flat = latest.select("city_name", "reading_date", "w.ingest_seq", *[f"w.{m}" for m in MEASURES])
-        ids = small_side(self.cities.select("city_name", "city_id"))
-        winners = flat.join(ids, "city_name", "inner").select(
-            "city_id", *loading.conformed_columns(), F.col("ingest_seq").alias("source_seq"))
-        self.store.merge(winners, loaded_at=now)
         cause = (F.when(F.col("unknown_rows") > 0, F.lit("unknown station"))
                  .when(F.col("unstorable_rows") > 0, F.lit("value cannot be stored")))
         record = outcomes.select(
@@ -90,8 +81,20 @@ class BatchApplier:
             F.when(F.col("outcome") == "success", F.col("valid_rows")).alias("rows_loaded"),
             (F.col("raw_rows") - F.col("valid_rows")).alias("rows_rejected"),
             cause.alias("error_message"), F.lit(now).cast("timestamp").alias("recorded_at"))
+        # Outcomes first (one row per landed batch): the merge reads the
+        # successful batch ids back instead of recomputing them.
         (record.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch_id").parquet(self.outcomes_path))
+        ok = (self.spark.read.parquet(self.outcomes_path)
+              .where((F.col("epoch_id") == epoch_id) & (F.col("outcome") == "success")).select("batch_id"))
+        valid = rows.join(small_side(ok), "batch_id", "left_semi").where(rules.is_valid())
+        latest = valid.groupBy("city_name", "reading_date").agg(
+            F.max_by(F.struct("ingest_seq", *MEASURES), F.col("ingest_seq")).alias("w"))
+        flat = latest.select("city_name", "reading_date", "w.ingest_seq", *[f"w.{m}" for m in MEASURES])
+        ids = small_side(self.cities.select("city_name", "city_id"))
+        winners = flat.join(ids, "city_name", "inner").select(
+            "city_id", *loading.conformed_columns(), F.col("ingest_seq").alias("source_seq"))
+        self.store.merge(winners, loaded_at=now)
         rejected = rows.where(~rules.is_valid()).select(
             F.lit(epoch_id).cast("long").alias("epoch_id"), F.struct(*RAW_COLUMNS).alias("record"),
             rules.reason().alias("reason"))

@@ -143,3 +143,14 @@ def test_last_write_wins_ignores_later_invalid_rows(spark):
     assert (row.ingest_seq, row.temp_max_c) == (2, 31.0)
     assert {r.batch_id: r.rows_loaded for r in quality.load_counts(df).collect()} == {1: 1, 2: 2, 3: 0}
     assert [(r.ingest_seq, r.copies) for r in quality.duplicate_deliveries(df).collect()] == [(2, 2)]
+
+
+def test_split_valid_rejected_from_one_annotation(raw):
+    valid, rejected = quality.split_valid_rejected(raw)
+    assert sorted(valid.collect()) == sorted(quality.valid_readings(raw).collect())
+    assert sorted(rejected.collect()) == sorted(quality.rejected_readings(raw).collect())
+
+
+def test_combine_batches_keeps_duplicates(raw):
+    from hujan.sources.archive import combine_batches
+    assert combine_batches([raw, raw, raw.limit(1)]).count() == 2 * raw.count() + 1
