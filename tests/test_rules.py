@@ -146,9 +146,10 @@ def test_last_write_wins_ignores_later_invalid_rows(spark):
 
 
 def test_split_valid_rejected_from_one_annotation(raw):
+    from tests.compare import spark_rows
     valid, rejected = quality.split_valid_rejected(raw)
-    assert sorted(valid.collect()) == sorted(quality.valid_readings(raw).collect())
-    assert sorted(rejected.collect()) == sorted(quality.rejected_readings(raw).collect())
+    assert sorted(spark_rows(valid)) == sorted(spark_rows(quality.valid_readings(raw)))
+    assert sorted(spark_rows(rejected), key=repr) == sorted(spark_rows(quality.rejected_readings(raw)), key=repr)
 
 
 def test_combine_batches_keeps_duplicates(raw):
