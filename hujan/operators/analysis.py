@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import DecimalType
 
+from hujan.functions.dates import period
 from hujan.plans.ordering import rank_desc_nulls_first
 from hujan.plans.sizing import small_side
 from hujan.schemas import RAIN, TEMP
@@ -46,7 +47,10 @@ def moving_avg_temp(readings: DataFrame, cities: DataFrame, to_date=None) -> Dat
     base = _named(readings.select("city_id", "reading_date", "temp_mean_c"), cities)
     return base.select(
         "city_name", "reading_date", "temp_mean_c",
-        F.round(F.avg("temp_mean_c").over(frame), 1).cast(DecimalType(5, 1)).alias("temp_7day_avg_c"))
+        # Exact decimal sum over the frame divided by its non-null count, then
+        # half-up to tenths (a decimal ``avg`` is planned through doubles).
+        F.round(F.sum("temp_mean_c").over(frame) / F.count("temp_mean_c").over(frame), 1)
+        .cast(DecimalType(5, 1)).alias("temp_7day_avg_c"))
 
 
 def _named(readings: DataFrame, cities: DataFrame) -> DataFrame:
@@ -106,7 +110,6 @@ def rainfall_ranking(readings: DataFrame, cities: DataFrame) -> DataFrame:
 
 def rainfall_ranking_period(readings, cities, as_of, days: int = 60) -> DataFrame:
     """The rainfall ranking over ``[as_of - days, as_of - 1]`` only."""
-    from hujan.functions.dates import period
     start, end = period(as_of, days)
     return rainfall_ranking(_in_range(readings, start, end), cities)
 
@@ -133,7 +136,6 @@ def extremes_per_city(readings: DataFrame, cities: DataFrame) -> DataFrame:
 
 def extremes_in_period(readings, cities, as_of, days: int = 60) -> DataFrame:
     """Extremes over ``[as_of - days, as_of - 1]`` only."""
-    from hujan.functions.dates import period
     start, end = period(as_of, days)
     return extremes_per_city(_in_range(readings, start, end), cities)
 

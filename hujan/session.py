@@ -65,19 +65,6 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -96,18 +83,6 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(conf)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return fs.rename(s, d)
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
@@ -154,6 +129,5 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 __all__ = [
     "build_session", "shared_dir", "ensure_checkpoint_dir", "new_work_path",
-    "local_path", "is_local", "path_exists", "delete_path", "rename_path",
-    "list_dirs", "write_text", "read_text",
+    "path_exists", "delete_path", "list_dirs", "write_text", "read_text",
 ]
