@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from hujan.functions import rules
 from hujan.functions.dates import strict_iso_date
 from hujan.functions.numbers import fits, to_tenths
-from hujan.plans.sizing import small_side
+from hujan.plans.sizing import dimension_join
 from hujan.schemas import MEASURE_TYPES, MEASURES
 
 CONFORM_ERRORS = [("invalid reading_date", None)] + [(f"out of range {m}", m) for m in MEASURES]
@@ -62,9 +62,9 @@ def conform_readings(raw: DataFrame) -> DataFrame:
 
 def batch_outcomes(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Per landed batch: counts, and whether it loads (``success``) or fails whole."""
-    names = small_side(cities.select("city_name", F.lit(True).alias("__known")))
+    names = cities.select("city_name", F.lit(True).alias("__known"))
     ok = rules.is_valid()
-    annotated = raw.join(names, "city_name", "left").select(
+    annotated = dimension_join(raw, names, "city_name", "left").select(
         "batch_id", "landed_at", "city_name", "reading_date",
         ok.alias("valid"),
         (ok & F.col("__known").isNull()).alias("unknown"),

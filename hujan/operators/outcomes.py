@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from hujan.functions import rules
 from hujan.operators import loading
-from hujan.plans.sizing import small_side
+from hujan.plans.sizing import dimension_join, small_side
 from hujan.schemas import MEASURE_SOURCES, MEASURES, READINGS
 from hujan.sources import archive
 
@@ -37,8 +37,8 @@ def daily_load_audit(responses: DataFrame, cities: DataFrame) -> DataFrame:
         "fetch_id", "city_name", "reading_date", "problem",
         F.col("position").isNotNull().alias("is_row"),
         *[F.get(F.col(f"p.daily.{MEASURE_SOURCES[m]}"), F.col("position")).alias(m) for m in MEASURES])
-    names = small_side(cities.select("city_name", F.lit(True).alias("__known")))
-    flagged = rows.join(names, "city_name", "left").select(
+    names = cities.select("city_name", F.lit(True).alias("__known"))
+    flagged = dimension_join(rows, names, "city_name", "left").select(
         "fetch_id", "problem",
         (F.col("is_row") & rules.is_valid()).alias("valid"),
         F.col("__known").isNull().alias("unknown"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from hujan.functions import rules
 from hujan.functions.dates import ARCHIVE_TIMEZONE
 from hujan.plans.ordering import with_position
-from hujan.plans.sizing import small_side
+from hujan.plans.sizing import dimension_join, small_side
 from hujan.schemas import COORD, DAILY_FIELDS
 
 MAX_NAME_LENGTH = 50
@@ -23,17 +23,15 @@ MAX_NAME_LENGTH = 50
 
 def resolve_city_id(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Valid raw readings with the stored id of their station, null when the name is unknown."""
-    names = small_side(cities.select("city_name", "city_id"))
     valid = raw.where(rules.is_valid()).select("ingest_seq", "city_name", "reading_date")
-    return valid.join(names, "city_name", "left").select(
+    return dimension_join(valid, cities.select("city_name", "city_id"), "city_name", "left").select(
         "ingest_seq", "city_name", "reading_date", "city_id")
 
 
 def unknown_city_names(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Names in valid raw readings that match no stored station, with rows and batches."""
-    names = small_side(cities.select("city_name"))
     valid = raw.where(rules.is_valid()).select("city_name", "batch_id")
-    unknown = valid.join(names, "city_name", "left_anti")
+    unknown = dimension_join(valid, cities.select("city_name"), "city_name", "left_anti")
     # Two-level count: (name, batch) first, so repeated rows combine map-side.
     per_batch = unknown.groupBy("city_name", "batch_id").agg(F.count(F.lit(1)).alias("n"))
     return per_batch.groupBy("city_name").agg(

@@ -30,7 +30,7 @@ from hujan.functions import rules
 from hujan.functions.dates import period
 from hujan.operators import loading
 from hujan.plans.runlog import RunLog
-from hujan.plans.sizing import small_side
+from hujan.plans.sizing import dimension_join, small_side
 from hujan.plans.storage import ReadingsStore
 from hujan.schemas import MEASURES
 from hujan.sources import archive
@@ -80,7 +80,7 @@ def _write_side_tables(valid_and_rejected: DataFrame, targets: LoadTargets | Non
 
 def check_storable(valid: DataFrame, cities: DataFrame) -> None:
     """Raise ``LoadError`` when a valid row names no stored station or cannot be stored."""
-    unknown = valid.join(small_side(cities.select("city_name")), "city_name", "left_anti")
+    unknown = dimension_join(valid, cities.select("city_name"), "city_name", "left_anti")
     if unknown.limit(1).count():
         raise LoadError(f"unknown station: {_examples(unknown, ['city_name', 'reading_date'])}")
     bad = valid.where(loading.storable_problem().isNotNull())
@@ -91,9 +91,9 @@ def check_storable(valid: DataFrame, cities: DataFrame) -> None:
 
 def _tally(annotated: DataFrame, cities: DataFrame):
     """Valid, rejected, unknown-station and unstorable counts in one aggregation."""
-    names = small_side(cities.select("city_name", F.lit(True).alias("__known")))
+    names = cities.select("city_name", F.lit(True).alias("__known"))
     valid = F.col("__valid")
-    return annotated.join(names, "city_name", "left").agg(
+    return dimension_join(annotated, names, "city_name", "left").agg(
         F.count_if(valid).alias("ok"), F.count_if(~valid).alias("bad"),
         F.count_if(valid & F.col("__known").isNull()).alias("unknown"),
         F.count_if(valid & ~loading.is_storable()).alias("unstorable")).first()

@@ -54,3 +54,15 @@ def test_store_range_read_prunes_months(spark, base, scratch):
     assert "reading_month" in part_filters and "2026-03" in part_filters
     assert df.count() == tables.readings(spark, base).where(
         "reading_date BETWEEN '2026-03-05' AND '2026-03-09'").count()
+
+
+def test_hot_key_split_join_equals_plain_join(spark, base):
+    from hujan.plans.sizing import dimension_join, hot_keys
+    raw = tables.raw_readings(spark, base).select("ingest_seq", "city_name")
+    names = tables.cities(spark, base).select("city_name", "city_id")
+    hot = hot_keys(raw, "city_name", 0.01)
+    assert "Kenanga Hilir" in hot and len(hot) <= 100
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        split = dimension_join(raw, names, "city_name", how, limit_bytes=0)
+        plain = raw.join(names, "city_name", how)
+        assert sorted(split.collect()) == sorted(plain.collect()), how
