@@ -88,6 +88,7 @@ def _responses(spark, items):
     return spark.createDataFrame(rows, ARCHIVE_RESPONSES)
 
 
+# Archive bodies made up for the test.
 def _body(days, values):
     return json.dumps({"daily": {"time": days, "temperature_2m_max": [v + 5 for v in values],
                                  "temperature_2m_min": [v - 5 for v in values],

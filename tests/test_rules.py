@@ -17,7 +17,7 @@ from hujan.schemas import RAW_READINGS
 NAN = float("nan")
 LANDED = dt.datetime(2026, 7, 9, 2, 0)
 
-# (max, min, mean, rain, expected reason, expected warnings)
+# Readings made up for the test: (max, min, mean, rain, expected reason, expected warnings)
 CASES = [
     (30.7, 23.1, 27.2, 2.7, None, []),
     (None, None, 27.2, -1.0, "missing value for temp_max_c", None),

@@ -36,6 +36,8 @@ def stored(spark):
     return spark.createDataFrame(rows, READINGS)
 
 
+# Archive bodies below are made up for the tests; some are deliberately
+# truncated or malformed.
 def body(days, mx, mn, me, rn, extra=None):
     daily = {"time": days, "temperature_2m_max": mx, "temperature_2m_min": mn,
              "temperature_2m_mean": me, "precipitation_sum": rn}
