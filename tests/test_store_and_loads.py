@@ -205,3 +205,27 @@ def test_batch_upsert_fails_whole_on_unknown_station(spark, store):
     row = store.read().where("city_id = 1 AND reading_date = '2026-07-08'").first()
     assert row.temp_max_c == D("31.0")
     assert store.read().where(F.col("city_id") == 9).count() == 1
+
+
+def test_bucketed_store_merges_like_a_plain_one(spark, scratch):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    from hujan.operators import outcomes
+    from hujan.sources import tables
+    readings = tables.readings(spark, base)
+    raw, cities_df = tables.raw_readings(spark, base), tables.cities(spark, base)
+    writes = outcomes.feed_writes(raw, cities_df)
+    plain = ReadingsStore(spark, os.path.join(scratch, "plain"))
+    plain.create(readings)
+    bucketed = ReadingsStore(spark, os.path.join(scratch, "bucketed"), station_buckets=4)
+    bucketed.create(readings)
+    assert ReadingsStore(spark, bucketed.root).buckets == 4
+    one_station = writes.where(F.col("city_id") == 1)
+    touched = bucketed.merge(one_station, loaded_at=NOW)
+    months = one_station.select(F.date_format("reading_date", "yyyy-MM")).distinct().count()
+    assert touched == months
+    plain.merge(one_station, loaded_at=NOW)
+    bucketed.merge(writes, loaded_at=NOW)
+    plain.merge(writes, loaded_at=NOW)
+    assert sorted(bucketed.read().collect()) == sorted(plain.read().collect())
+    expected = outcomes.replayed_readings(raw, cities_df, readings, NOW.replace(tzinfo=None))
+    assert bucketed.read().count() == expected.count()
