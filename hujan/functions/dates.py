@@ -23,8 +23,10 @@ def strict_iso_date(text: Column) -> Column:
     Leading or trailing spaces, a missing zero (``2026-2-3``) or an impossible
     day (``2026-02-30``) all give null.
     """
+    # The shape check pins exactly YYYY-MM-DD; the cast then only has to
+    # reject impossible days, which it does without a pattern formatter.
     shaped = (F.length(text) == 10) & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(shaped, F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(shaped, text.try_cast("date"))
 
 
 def local_day(ts: Column, offset_hours: int = ARCHIVE_UTC_OFFSET_HOURS) -> Column:
