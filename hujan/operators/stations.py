@@ -69,10 +69,11 @@ def sync_city_dimension(city_list: DataFrame, cities: DataFrame,
     candidates = new_city_candidates(city_list, cities)
     too_long = candidates.where(F.length("city_name") > MAX_NAME_LENGTH).select("city_name")
     fresh = candidates.where(F.length("city_name") <= MAX_NAME_LENGTH)
-    base = cities.agg(F.coalesce(F.max("city_id"), F.lit(0)).alias("__base"))
-    numbered = with_position(fresh, [F.col("city_name")], "__pos").crossJoin(F.broadcast(base))
+    # One scalar: the current largest id.
+    base = cities.agg(F.max("city_id")).first()[0] or 0
+    numbered = with_position(fresh, [F.col("city_name")], "__pos")
     added = numbered.select(
-        (F.col("__base") + F.col("__pos")).cast("long").alias("city_id"), "city_name",
+        (F.lit(base) + F.col("__pos")).cast("long").alias("city_id"), "city_name",
         F.col("latitude").cast(COORD).alias("latitude"),
         F.col("longitude").cast(COORD).alias("longitude"),
         F.lit(now).cast("timestamp").alias("created_at"))
