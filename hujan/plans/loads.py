@@ -7,7 +7,7 @@ All loads share the same rules:
 * the batch is checked before any write: every valid row must name a stored
   station exactly and be storable (a calendar day, measures that fit the
   stored precision after rounding). One bad row fails the whole batch and
-  nothing is written;
+  nothing is written, neither readings nor quarantine nor warnings;
 * per station day the latest valid row wins (archive order: response, then
   position; raw feed order: ``ingest_seq``);
 * the winners are merged into the month-partitioned store.
@@ -133,11 +133,12 @@ def load_rows(spark: SparkSession, store: ReadingsStore, rows: DataFrame, cities
     """
     annotated, path = stage(spark, _annotate(rows), f"rows-{load_id}")
     try:
-        _write_side_tables(annotated, targets, load_id)
+        # Every check runs before the first write: a failing load writes nothing.
         counts = _tally(annotated, cities)
         valid = annotated.where(F.col("__valid")).select(*rows.columns)
         if counts["unknown"] or counts["unstorable"]:
             check_storable(valid, cities)
+        _write_side_tables(annotated, targets, load_id)
         winners = _winners(valid, cities, order_cols, seq_col)
         parts = store.merge(winners, loaded_at=now) if counts["ok"] else 0
         keys = valid.select("city_name", "reading_date").distinct().count() if parts else 0
