@@ -245,6 +245,10 @@ def date_gaps(spark, base_dir):
     return history.date_gaps(tables.readings(spark, base_dir))
 
 
+def dry_spells(spark, base_dir):
+    return history.dry_spells(tables.readings(spark, base_dir))
+
+
 def gap_backfill_plan(spark, base_dir):
     return history.gap_backfill_plan(*_rc(spark, base_dir))
 

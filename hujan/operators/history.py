@@ -64,3 +64,19 @@ def missing_yesterday(cities: DataFrame, readings: DataFrame, as_of) -> DataFram
     present = readings.where(F.col("reading_date") == F.lit(day.isoformat()).cast("date")) \
         .select("city_id")
     return cities.select("city_id", "city_name").join(present, "city_id", "left_anti")
+
+
+def dry_spells(readings: DataFrame, min_days: int = 1) -> DataFrame:
+    """Each maximal run of consecutive days with stored rainfall of exactly 0.0, per station.
+
+    A missing day or a null rainfall ends a run. Consecutive dry days share
+    ``reading_date - row_number``; grouping on the window's own partition key
+    plus that value needs no second shuffle. Orphan readings are included.
+    """
+    dry = readings.where(F.col("rainfall_mm") == 0).select("city_id", "reading_date")
+    w = Window.partitionBy("city_id").orderBy("reading_date")
+    runs = dry.withColumn("__run", F.date_sub(F.col("reading_date"), F.row_number().over(w)))
+    spells = runs.groupBy("city_id", "__run").agg(
+        F.min("reading_date").alias("spell_start"), F.max("reading_date").alias("spell_end"),
+        F.count(F.lit(1)).alias("days"))
+    return spells.where(F.col("days") >= min_days).select("city_id", "spell_start", "spell_end", "days")

@@ -82,3 +82,14 @@ def test_positions_are_consecutive_over_many_partitions(spark):
     assert sorted(r.position for r in chart) == list(range(1, 601))
     by_pos = [(r.city_name, r.series) for r in sorted(chart, key=lambda r: r.position)]
     assert by_pos == sorted(by_pos)
+
+
+def test_dry_spells_break_on_gaps_and_null_rain(spark):
+    rows = [(1, d, None, None, None, r) for d, r in [
+        ("2026-07-01", D("0.0")), ("2026-07-02", D("0.0")), ("2026-07-03", D("0.2")),
+        ("2026-07-04", D("0.0")), ("2026-07-06", D("0.0")), ("2026-07-07", None), ("2026-07-08", D("0.0")),
+        ("2026-07-09", D("0.0")), ("2026-07-10", D("0.0"))]]
+    got = sorted((r.spell_start.isoformat(), r.spell_end.isoformat(), r.days)
+                 for r in history.dry_spells(_readings(spark, rows)).collect())
+    assert got == [("2026-07-01", "2026-07-02", 2), ("2026-07-04", "2026-07-04", 1),
+                   ("2026-07-06", "2026-07-06", 1), ("2026-07-08", "2026-07-10", 3)]

@@ -64,6 +64,7 @@ CASES = {
     "check_temp_order": (jobs.check_temp_order, {}),
     "check_negative_rain": (jobs.check_negative_rain, {}),
     "monthly_climate": (jobs.monthly_climate, {}),
+    "dry_spells": (jobs.dry_spells, {}),
     "upsert_effects": (jobs.upsert_effects, {}),
 }
 
