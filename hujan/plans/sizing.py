@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from hujan.plans.lineage import checkpointed
+
 # In-memory bytes a broadcast side may take, after expansion.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Parquet is compressed and encoded; in-memory rows are larger.
@@ -45,7 +47,9 @@ def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     Counted exactly with a partial aggregation, so only one row per key and
     task is shuffled; the result is bounded by construction.
     """
-    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    # One pass over the facts: the per-key counts (one row per key) are
+    # materialised, then read twice.
+    counts = checkpointed(fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n")))
     total = counts.agg(F.sum("__n")).first()[0] or 0
     if not total:
         return []
