@@ -122,12 +122,22 @@ def check_cities(cities: DataFrame) -> DataFrame:
 
 
 def check_readings(readings: DataFrame) -> DataFrame:
-    """Readings breaking the key or not-null rules."""
+    """Readings breaking the key or not-null rules.
+
+    Both rules come from one aggregation by key, and each key emits the rules
+    it breaks, so the table is scanned and shuffled once.
+    """
     key = F.concat(_txt("city_id"), F.lit("|"), _txt("reading_date"))
-    return _violations(readings, ["city_id", "reading_date"], key, "readings", "primary key",
-                       repeated=True).unionByName(
-        _violations(readings, ["city_id", "reading_date"], key, "readings", "not null",
-                    where=F.col("loaded_at").isNull()))
+    per_key = readings.groupBy("city_id", "reading_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("loaded_at").isNull()).alias("null_rows"))
+    repeated = F.col("city_id").isNull() | F.col("reading_date").isNull() | (F.col("rows") > 1)
+    broken = F.array_compact(F.array(
+        F.when(repeated, F.struct(F.lit("primary key").alias("rule"), F.col("rows").alias("n"))),
+        F.when(F.col("null_rows") > 0, F.struct(F.lit("not null").alias("rule"), F.col("null_rows").alias("n"))),
+    ))
+    return per_key.select(key.alias("key_text"), F.explode(broken).alias("b")).select(
+        F.lit("readings").alias("table_name"), F.col("b.rule").alias("rule"), "key_text",
+        F.col("b.n").cast("long").alias("rows"))
 
 
 def check_constraints(cities: DataFrame, readings: DataFrame) -> DataFrame:
