@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from hujan.functions import rules
 from hujan.operators import loading
+from hujan.plans.lineage import checkpointed
 from hujan.plans.sizing import dimension_join, small_side
 from hujan.schemas import MEASURE_SOURCES, MEASURES, READINGS
 from hujan.sources import archive
@@ -68,8 +69,11 @@ def feed_writes(raw: DataFrame, cities: DataFrame) -> DataFrame:
     Per ``(city_id, reading_date)``: the rounded measures of the valid row with
     the largest ``ingest_seq`` among all successful batches, and that position.
     """
-    ok = loading.batch_outcomes(raw, cities).where(F.col("outcome") == "success").select("batch_id")
-    valid = raw.join(ok, "batch_id", "left_semi").where(rules.is_valid())
+    # One row per successful batch, materialised so its size is known: it is
+    # broadcast when small and shuffle-joined otherwise.
+    ok = checkpointed(loading.batch_outcomes(raw, cities)
+                      .where(F.col("outcome") == "success").select("batch_id"))
+    valid = raw.join(small_side(ok), "batch_id", "left_semi").where(rules.is_valid())
     latest = valid.groupBy("city_name", "reading_date").agg(
         F.max_by(F.struct("ingest_seq", *MEASURES), F.col("ingest_seq")).alias("w"))
     flat = latest.select("city_name", "reading_date", "w.ingest_seq", *[f"w.{m}" for m in MEASURES])
@@ -100,7 +104,8 @@ def replayed_readings(raw: DataFrame, cities: DataFrame, readings: DataFrame,
     Stored rows whose key no successful batch writes are kept unchanged;
     written keys take the feed's final values stamped with ``loaded_at``.
     """
-    writes = feed_writes(raw, cities).drop("source_seq")
+    # Used twice below (keys to replace, rows to add): computed once.
+    writes = checkpointed(feed_writes(raw, cities).drop("source_seq"))
     kept = readings.join(writes.select("city_id", "reading_date"), ["city_id", "reading_date"], "left_anti")
     fresh = writes.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
     return kept.unionByName(fresh.select(*[f.name for f in READINGS.fields]))
