@@ -30,11 +30,12 @@ def preceding_total(df: DataFrame, order: list[Column], weight: Column | None =
     ``order`` must be a total order (ties broken by a unique column) so that the
     result does not depend on scheduling.
     """
-    # The rows are read three times (range sampling, numbering, partition
-    # sizes); materialise them once.
-    data = checkpointed(df.withColumn(_W, (weight if weight is not None else F.lit(1)).cast("long")))
-    ranged = (data.repartitionByRange(partitions, *order) if partitions
-              else data.repartitionByRange(*order)).withColumn(_PID, F.spark_partition_id())
+    data = df.withColumn(_W, (weight if weight is not None else F.lit(1)).cast("long"))
+    dealt = data.repartitionByRange(partitions, *order) if partitions else data.repartitionByRange(*order)
+    # Range bounds are sampled anew by every plan that deals the rows out. The
+    # partition numbers are therefore stored with the rows, and both the local
+    # numbering and the partition sizes are read from that one copy.
+    ranged = checkpointed(dealt.withColumn(_PID, F.spark_partition_id()))
     local = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     numbered = ranged.withColumn("__local", F.coalesce(F.sum(_W).over(local), F.lit(0)))
     offsets = F.broadcast(_offsets(ranged, _W))
