@@ -129,20 +129,22 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each round gives every node the least neighbour's name (or its own) and
     contracts the edges to these names, until none is left. Names are hashes,
-    so a round removes a fixed share of the nodes in expectation.
+    so a round removes a fixed share of the nodes in expectation. Rounds pass on
+    Parquet tables: a checkpointed frame would keep its columns' constraints,
+    which double with every round until planning takes minutes.
     """
-    edges = checkpointed(edges.where("x != y"))
+    edges = stored(edges.where("x != y"))
     labels = None
     while True:
         both = edges.unionByName(edges.select(F.col("y").alias("x"), F.col("x").alias("y")))
-        least = checkpointed(both.groupBy("x").agg(F.min("y").alias("y"))
+        least = stored(both.groupBy("x").agg(F.min("y").alias("y"))
                              .select(F.col("x").alias("node"), F.least("x", "y").alias("label")))
         if labels is None:
             labels = least
         else:
-            labels = checkpointed(labels.alias("l").join(least.alias("m"), F.col("l.label") == F.col("m.node"), "left")
+            labels = stored(labels.alias("l").join(least.alias("m"), F.col("l.label") == F.col("m.node"), "left")
                                   .select("l.node", F.coalesce("m.label", "l.label").alias("label")))
-        edges = checkpointed(
+        edges = stored(
             edges.join(least.select(F.col("node").alias("x"), F.col("label").alias("x2")), "x")
             .join(least.select(F.col("node").alias("y"), F.col("label").alias("y2")), "y")
             .where("x2 != y2").select(F.least("x2", "y2").alias("x"), F.greatest("x2", "y2").alias("y")).distinct())
