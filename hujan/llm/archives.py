@@ -19,7 +19,6 @@ import hashlib
 import io
 import uuid
 from collections.abc import Iterator
-from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -58,6 +57,12 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
     return b"", block
 
 
+def _timestamp(date: str) -> str:
+    """An ARC date (14 digits; trailing ones may be missing) as WARC writes it."""
+    d = date + "00000101000000"[len(date):]
+    return f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
+
+
 def arc_records(content: bytes, archive: str) -> Iterator[tuple]:
     """The records of one ARC file in the columns of ``ARC_SCHEMA``.
 
@@ -80,7 +85,7 @@ def arc_records(content: bytes, archive: str) -> Iterator[tuple]:
         headers, payload = _split_http(block)
         number += 1
         yield (f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{number}')}", "response" if headers else "resource",
-               held["uri"], held["ip"], datetime.strptime(held["date"], "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ"),
+               held["uri"], held["ip"], _timestamp(held["date"]),
                held["mime"], len(block) < int(values[-1]), headers, payload, len(payload), sha1_name(payload))
 
 

@@ -71,6 +71,14 @@ def _runs(tokens: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield first + base, end - first, at + base, grams[at].view(np.int64), content.view(np.int64)
 
 
+def _frame(found: list[tuple], names: list[str]) -> pd.DataFrame:
+    """One frame from rows of arrays; single values are repeated along their row's last array."""
+    lengths = [len(row[-1]) for row in found]
+    columns = [[row[i] for row in found] for i in range(len(names))]
+    return pd.DataFrame({name: np.concatenate(held) if np.ndim(held[0]) else np.repeat(np.array(held), lengths)
+                         for name, held in zip(names, columns)})
+
+
 def repeated_windows(docs: DataFrame, depth: int, unit: str) -> DataFrame:
     """``doc`` and window starts ``first`` to ``until`` (exclusive) that begin a repeat.
 
@@ -82,17 +90,16 @@ def repeated_windows(docs: DataFrame, depth: int, unit: str) -> DataFrame:
     kind = np.uint8 if unit == "bytes" else np.uint64
 
     def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["first", "size", "at", "gram", "content"]
+        names = ["doc", "first", "size", "at", "gram", "content"]
         for frame in frames:
             out = []
             for doc, text in zip(frame["doc"], frame["text"]):
-                for found in _runs(_tokens(text, unit), depth):
-                    out.append(pd.DataFrame(dict(zip(names, found))).assign(doc=doc))
-                    if len(out) >= 500:
-                        yield pd.concat(out)
-                        out = []
+                out += [(doc, *found) for found in _runs(_tokens(text, unit), depth)]
+                if len(out) >= 1000:
+                    yield _frame(out, names)
+                    out = []
             if out:
-                yield pd.concat(out)
+                yield _frame(out, names)
 
     found = stored(docs.mapInPandas(runs, "doc long, first long, size int, at long, gram long, content long"))
 
@@ -131,11 +138,12 @@ def repeated_windows(docs: DataFrame, depth: int, unit: str) -> DataFrame:
                 begin = (at - first + 1) % piece - piece + np.arange(0, size + piece, piece)
                 begin = begin[(begin < size) & (begin + piece > 0)]
                 low, high = np.maximum(begin, 0), np.minimum(begin + piece, size)
-                out.append(pd.DataFrame({"doc": doc, "first": first, "low": low, "high": high, "times": times,
-                                         "core": _hashes(tokens, begin + piece - 1, begin + depth),
-                                         "hull": _hashes(tokens, low, high - 1 + depth)}))
+                sums, down = polynomial_sums(tokens)
+                core, hull = begin + piece - 1, high - 1 + depth
+                out.append((doc, first, times, low, high, ((sums[begin + depth] - sums[core]) * down[core]).view(np.int64),
+                            ((sums[hull] - sums[low]) * down[low]).view(np.int64)))
             if out:
-                yield pd.concat(out)
+                yield _frame(out, ["doc", "first", "times", "low", "high", "core", "hull"])
 
     parts = stored(cut.mapInPandas(pieces, "doc long, first long, low int, high int, times long, core long, hull long"))
     cores = parts.groupBy("core").agg(F.sum("times").alias("n"), F.min("hull").alias("least"),
@@ -153,10 +161,9 @@ def repeated_windows(docs: DataFrame, depth: int, unit: str) -> DataFrame:
             out = []
             for doc, first, wanted, times, held in frame.itertuples(index=False):
                 place = np.concatenate([np.arange(r["low"], r["high"]) for r in wanted])
-                out.append(pd.DataFrame({"doc": doc, "first": first + place, "times": times,
-                                         "name": _hashes(np.frombuffer(held, kind), place, place + depth)}))
+                out.append((doc, times, first + place, _hashes(np.frombuffer(held, kind), place, place + depth)))
             if out:
-                yield pd.concat(out)
+                yield _frame(out, ["doc", "times", "first", "name"])
 
     single = stored(edges.mapInPandas(windows, "doc long, first long, times long, name long"))
     names = single.groupBy("name").agg(F.sum("times").alias("n")).where("n > 1").select("name")
