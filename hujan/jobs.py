@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hujan.operators import analysis, audit, history, loading, outcomes, quality, reports, stations
+from hujan.session import new_work_path
 from hujan.sources import archive, tables
 
 # The network's reference station, charted by default.
@@ -207,16 +208,40 @@ def extremes_in_period(spark, base_dir, as_of=None, days: int = CHART_PERIOD_DAY
     return analysis.extremes_in_period(*_rc(spark, base_dir), as_of, days)
 
 
-PIVOT_STATIONS = 4
+# Columns that a wide table may have.
+MOST_COLUMNS = 10_000
+TOP_STATIONS = 4
+
+
+def split_valid_rejected(spark, base_dir):
+    """Every raw reading with its outcome; rejected ones are also kept in a quarantine table.
+
+    The table is written below the shared folder (``spark.checkpoint.dir``).
+    """
+    valid, rejected = quality.split_valid_rejected(tables.raw_readings(spark, base_dir))
+    quarantine = new_work_path(spark, "quarantine")
+    rejected.write.parquet(quarantine)
+    kept = spark.read.schema(rejected.schema).parquet(quarantine)
+    return valid.select(F.lit("valid").alias("outcome"), F.struct(*valid.columns).alias("record"),
+                        F.lit(None).cast("string").alias("reason")).unionByName(
+        kept.select(F.lit("rejected").alias("outcome"), "record", "reason"))
 
 
 def moving_avg_pivot(spark, base_dir, city_names: list[str] | None = None):
-    """Wide moving-average chart data; by default the stations with the longest histories."""
+    """Wide moving-average chart data, a column for every station (or for those listed)."""
     readings, cities = _rc(spark, base_dir)
-    names = city_names or reports.longest_histories(readings, cities, PIVOT_STATIONS)
+    names = city_names or reports.longest_histories(readings, cities, MOST_COLUMNS + 1)
+    if len(names) > MOST_COLUMNS:
+        raise ValueError(f"more than {MOST_COLUMNS} stations have readings: list those to show")
     return reports.moving_avg_pivot(readings, cities, names)
 
 
+def top_moving_avg_pivot(spark, base_dir, top: int = TOP_STATIONS):
+    """The same for the stations with the longest histories only."""
+    readings, cities = _rc(spark, base_dir)
+    return reports.moving_avg_pivot(readings, cities, reports.longest_histories(readings, cities, top))
+
+
 def monthly_climate(spark, base_dir):
     return analysis.monthly_climate(*_rc(spark, base_dir))
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hujan import session as S
 from hujan.functions import rules
-from hujan.functions.dates import period
+from hujan.functions.dates import period, today_at_offset
 from hujan.operators import loading
 from hujan.plans.runlog import RunLog
 from hujan.plans.sizing import dimension_join, small_side
@@ -133,12 +133,12 @@ def load_rows(spark: SparkSession, store: ReadingsStore, rows: DataFrame, cities
     """
     annotated, path = stage(spark, _annotate(rows), f"rows-{load_id}")
     try:
-        # Every check runs before the first write: a failing load writes nothing.
+        # Rejected rows are kept even when the load fails; nothing else is written before every check has run.
         counts = _tally(annotated, cities)
         valid = annotated.where(F.col("__valid")).select(*rows.columns)
+        _write_side_tables(annotated, targets, load_id)
         if counts["unknown"] or counts["unstorable"]:
             check_storable(valid, cities)
-        _write_side_tables(annotated, targets, load_id)
         winners = _winners(valid, cities, order_cols, seq_col)
         parts = store.merge(winners, loaded_at=now) if counts["ok"] else 0
         keys = valid.select("city_name", "reading_date").distinct().count() if parts else 0
@@ -159,12 +159,15 @@ def load_archive_responses(spark: SparkSession, store: ReadingsStore, responses:
                            now: dt.datetime | None = None, load_id: str | None = None) -> LoadResult:
     """Load saved archive responses of one fetch: parse, check, validate and merge.
 
-    Any malformed response fails the whole load before anything is written.
+    Any malformed response fails the whole load before anything is written, and
+    so does a fetch without any response.
     """
     load_id = load_id or uuid.uuid4().hex[:12]
     parsed, path = stage(spark, archive.classified(responses).select(
         "response_id", "fetch_id", "city_name", "problem", "p"), f"fetch-{load_id}")
     try:
+        if parsed.isEmpty():
+            raise LoadError("no saved responses for this fetch")
         bad = parsed.where(F.col("problem").isNotNull())
         if bad.limit(1).count():
             raise LoadError("malformed archive response: " + _examples(
@@ -182,13 +185,13 @@ def daily_load(spark: SparkSession, store: ReadingsStore, responses: DataFrame,
     """The scheduled daily entry point: load one saved one-day fetch and audit the run.
 
     The fetch is given by ``fetch_id``, or found as the latest fetch asking for
-    exactly ``as_of - 1``. The run appends ``running``, then ``success`` with
+    exactly ``as_of - 1`` (by default yesterday at the archive's offset). The run appends ``running``, then ``success`` with
     the number of valid rows, or ``failed`` with the error, which is re-raised.
     """
     run_id = run_log.start(now)
     try:
         if fetch_id is None:
-            day = str(period(as_of, 1)[0])
+            day = str(period(as_of or today_at_offset(), 1)[0])
             one_day = responses.where((F.col("start_date") == day) & (F.col("end_date") == day))
             fetch_id = one_day.agg(F.max("fetch_id")).first()[0]
             if fetch_id is None:
@@ -207,9 +210,13 @@ def backfill(spark: SparkSession, store: ReadingsStore, responses: DataFrame, ci
              targets: LoadTargets | None = None, now: dt.datetime | None = None) -> LoadResult:
     """Load a saved backfill of ``[as_of - days, as_of - 1]`` with the daily rules; no audit row."""
     start, end = period(as_of, days)
-    chosen = responses.where((F.col("start_date") == str(start)) & (F.col("end_date") == str(end)))
-    if fetch_id is not None:
-        chosen = chosen.where(F.col("fetch_id") == fetch_id)
+    in_range = (F.col("start_date") == str(start)) & (F.col("end_date") == str(end))
+    if fetch_id is None:
+        chosen = responses.where(in_range)
+    else:
+        chosen = responses.where(F.col("fetch_id") == fetch_id)
+        if not chosen.where(~in_range).isEmpty():
+            raise LoadError(f"fetch {fetch_id} holds requests for other days than {start} to {end}")
     return load_archive_responses(spark, store, chosen, cities, targets, now,
                                   load_id=f"backfill-{start}-{end}")
 
@@ -217,10 +224,14 @@ def backfill(spark: SparkSession, store: ReadingsStore, responses: DataFrame, ci
 def upsert_batch(spark: SparkSession, store: ReadingsStore, raw: DataFrame, cities: DataFrame,
                  batch_id: int, targets: LoadTargets | None = None,
                  now: dt.datetime | None = None) -> LoadResult:
-    """Merge one landed raw batch into the store, or fail it whole before writing."""
+    """Merge one landed raw batch into the store, or fail it whole before writing.
+
+    An explicit upsert replaces what is stored, whatever batch that came from;
+    only the incremental load keeps the later of two feed positions.
+    """
     batch, path = stage(spark, raw.where(F.col("batch_id") == batch_id), f"batch-{batch_id}")
     try:
-        return load_rows(spark, store, batch, cities, ["ingest_seq"], "ingest_seq", targets,
+        return load_rows(spark, store, batch, cities, ["ingest_seq"], None, targets,
                          f"batch-{batch_id}", now)
     finally:
         S.delete_path(spark, path)

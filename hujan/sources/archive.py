@@ -16,6 +16,7 @@ elements are ignored, empty arrays give no rows.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructField, StructType
 
 from hujan.functions.dates import strict_iso_date
 from hujan.schemas import CORRUPT_FIELD, DAILY_FIELDS, MEASURE_SOURCES, MEASURES, PAYLOAD
@@ -24,10 +25,18 @@ PROBLEMS = ["http_error", "invalid_json", "missing_daily", "missing_array", "sho
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``p``: the body parsed against the declared payload schema."""
+    """Add ``p``: the body parsed against the declared payload schema.
+
+    The body is parsed as the member of an object of its own, so text after its
+    end makes it invalid instead of being passed over.
+    """
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
             "allowNonNumericNumbers": "true"}
-    return responses.withColumn("p", F.from_json(F.col("body"), PAYLOAD, opts))
+    whole = StructType([StructField("b", StructType([PAYLOAD["daily"]])), PAYLOAD[CORRUPT_FIELD]])
+    parsed = responses.withColumn("__w", F.from_json(F.concat(F.lit('{"b":'), "body", F.lit("}")), whole, opts))
+    broken = F.when(F.col("__w.b").isNull(), F.col("body")).otherwise(F.col(f"__w.{CORRUPT_FIELD}"))
+    return parsed.withColumn("p", F.when(F.col("body").isNotNull(), F.struct(
+        F.col("__w.b.daily").alias("daily"), broken.alias(CORRUPT_FIELD)))).drop("__w")
 
 
 def problem() -> Column:

@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from hujan.plans.lineage import checkpointed
 from hujan.schemas import ARCHIVE_RESPONSES
 
 Transport = Callable[[dict], tuple]
@@ -58,7 +59,7 @@ def _fetch_partition(transport: Transport, fetch_id: int) -> Callable[[Iterator[
                           "end_date": r.end_date, "daily": r.daily, "timezone": r.timezone}
                 requested = dt.datetime.now(dt.timezone.utc)
                 status, body = transport(params)
-                out.append({"response_id": int(r.entry_no), "fetch_id": fetch_id, "city_name": r.city_name,
+                out.append({"response_id": (fetch_id << 32) + int(r.entry_no), "fetch_id": fetch_id, "city_name": r.city_name,
                             "latitude": r.latitude, "longitude": r.longitude, "start_date": r.start_date,
                             "end_date": r.end_date, "timezone": r.timezone, "requested_at": requested,
                             "status_code": status, "body": body})
@@ -71,11 +72,12 @@ def fetch_archive(requests: DataFrame, transport: Transport, fetch_id: int,
     """Send every planned request once and return the responses as rows.
 
     ``max_concurrent`` tasks run the requests, which bounds the load on the
-    remote archive whatever the cluster size. Each response is identified by
-    its plan entry (``response_id = entry_no``) within ``fetch_id``.
+    remote archive whatever the cluster size. ``response_id`` joins the fetch
+    and the plan entry, so it is unique over all fetches. The responses are
+    saved before they are returned: reading them again sends nothing.
     """
     spread = requests.repartition(max_concurrent, F.col("entry_no"))
-    return spread.mapInPandas(_fetch_partition(transport, fetch_id), ARCHIVE_RESPONSES)
+    return checkpointed(spread.mapInPandas(_fetch_partition(transport, fetch_id), ARCHIVE_RESPONSES))
 
 
 def replay_transport(bodies: dict) -> Transport:

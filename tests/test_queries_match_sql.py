@@ -100,7 +100,7 @@ def test_archive_query_matches_sql(spark, folder, name):
 
 
 def test_moving_avg_pivot_matches_long_sql(spark, folder):
-    wide = jobs.moving_avg_pivot(spark, folder)
+    wide = jobs.top_moving_avg_pivot(spark, folder)
     stations = [c for c in wide.columns if c != "reading_date"]
     assert len(stations) == 4 and stations == sorted(stations)
     got = [(r.reading_date, name, r[name]) for r in wide.collect() for name in stations
@@ -110,6 +110,19 @@ def test_moving_avg_pivot_matches_long_sql(spark, folder):
     assert not only_spark and not only_sql, (only_spark, only_sql)
 
 
+def test_split_gives_every_reading_once(spark, folder):
+    split = jobs.split_valid_rejected(spark, folder)
+    for outcome, alone in (("valid", jobs.valid_readings(spark, folder)), ("rejected", jobs.rejected_readings(spark, folder))):
+        own = split.where(split.outcome == outcome)
+        own = own.select("record.*") if outcome == "valid" else own.select("record", "reason")
+        assert own.exceptAll(alone).isEmpty() and alone.exceptAll(own).isEmpty()
+
+
+def test_moving_avg_pivot_has_a_column_for_every_station(spark, folder):
+    named = jobs.readings_with_city(spark, folder).select("city_name").distinct().count()
+    assert len(jobs.moving_avg_pivot(spark, folder).columns) == named + 1
+
+
 def spark_rows_from(rows):
     from tests.compare import norm
     return [tuple(norm(x) for x in r) for r in rows]

@@ -23,11 +23,23 @@ def test_fetch_then_parse(spark):
              (5.4141, 100.3288, "2026-07-08", "2026-07-08"): (None, None)}
     responses = fetch_archive(plan, replay_transport(saved), fetch_id=7, max_concurrent=2)
     got = {r.response_id: (r.fetch_id, r.city_name, r.status_code) for r in responses.collect()}
-    assert got == {1: (7, "Seremban", 200), 2: (7, "Penang", None), 3: (7, "Nowhere", 404)}
+    first = 7 << 32
+    assert got == {first + 1: (7, "Seremban", 200), first + 2: (7, "Penang", None), first + 3: (7, "Nowhere", 404)}
     rows = archive.payload_to_rows(responses).collect()
     assert [(r.city_name, r.reading_date, r.temp_max_c) for r in rows] == [("Seremban", "2026-07-08", 30.7)]
     bad = {r.response_id: r.problem for r in archive.payload_quarantine(responses).collect()}
-    assert bad == {2: "http_error", 3: "http_error"}
+    assert bad == {first + 2: "http_error", first + 3: "http_error"}
+
+
+def test_text_after_the_body_makes_it_invalid(spark):
+    # Damaged on purpose for the test.
+    good = json.dumps({"daily": {"time": [], "temperature_2m_max": [], "temperature_2m_min": [],
+                                 "temperature_2m_mean": [], "precipitation_sum": []}})
+    bodies = [good, good + " xx", "[1]", "null", "{}", good[:-3]]
+    rows = spark.createDataFrame([(i, 1, "Seremban", 200, b) for i, b in enumerate(bodies)],
+                                 "response_id long, fetch_id long, city_name string, status_code int, body string")
+    bad = {r.response_id: r.problem for r in archive.payload_quarantine(rows).collect()}
+    assert bad == {1: "invalid_json", 2: "invalid_json", 3: "invalid_json", 4: "missing_daily", 5: "invalid_json"}
 
 
 def test_request_plan_keeps_entries_as_listed(spark):
