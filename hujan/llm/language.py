@@ -49,18 +49,31 @@ def _counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class Model:
-    """Log frequencies by language: ``rows`` of ``table`` by (0, word) or (n, n-gram)."""
+    """Log frequencies by language: ``entries[0]`` has the row of ``table`` of each word, ``entries[n]`` that of each n-gram.
 
-    def __init__(self, langs: list[str], rows: dict[tuple[int, str], int], table: np.ndarray):
-        self.langs, self.rows, self.table = langs, rows, table
+    The last row, all zeros, stands for words of which no part is known.
+    """
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean over the known n-grams of the greatest length that has any."""
-        for n in range(LONGEST_GRAM, 0, -1):
-            known = [self.rows[n, g] for g in _grams(word, n) if (n, g) in self.rows]
-            if known:
-                return self.table[known].mean(axis=0)
-        return np.zeros(len(self.langs))
+    def __init__(self, langs: list[str], entries: list[dict[str, int]], table: np.ndarray):
+        self.langs, self.entries = langs, entries
+        self.table = np.vstack([table, np.zeros((1, len(langs)))])
+
+    def unseen(self, words: list[str]) -> np.ndarray:
+        """For each word, the mean over its known n-grams of the greatest length that has any."""
+        found: list[int] = []
+        starts = []
+        for word in words:
+            starts.append(len(found))
+            for n in range(LONGEST_GRAM, 0, -1):
+                known = self.entries[n]
+                rows = [known[g] for g in _grams(word, n) if g in known]
+                if rows:
+                    found += rows
+                    break
+            else:
+                found.append(len(self.table) - 1)
+        counts = np.diff(starts + [len(found)])
+        return np.add.reduceat(self.table[found], starts, axis=0) / counts[:, None]
 
 
 def fit(labelled: DataFrame, text: str, lang: str) -> Model:
@@ -78,7 +91,7 @@ def fit(labelled: DataFrame, text: str, lang: str) -> Model:
         own = kind == n
         if own.any():
             table[own] = np.log((table[own] + 0.1) / (table[own].sum(axis=0) + 0.1 * own.sum()))
-    return Model(langs, {(r["n"], r["entry"]): i for i, r in enumerate(entries)}, table)
+    return Model(langs, [{r["entry"]: i for i, r in enumerate(entries) if r["n"] == n} for n in range(LONGEST_GRAM + 1)], table)
 
 
 def predict(docs: DataFrame, text: str, model: Model) -> DataFrame:
@@ -86,7 +99,7 @@ def predict(docs: DataFrame, text: str, model: Model) -> DataFrame:
 
     Texts that are null or hold no letter get ``und`` and score 0.
     """
-    words = {w: i for (n, w), i in model.rows.items() if n == 0}
+    words = model.entries[0]
 
     @F.pandas_udf("lang_pred string, score double")
     def guess(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -107,10 +120,10 @@ def predict(docs: DataFrame, text: str, model: Model) -> DataFrame:
                     if free + len(new) > len(table):
                         known, free = dict(words), len(model.table)
                         new = {w for w in part if w not in known}
-                    for word in sorted(new):
-                        table[free] = model.unseen(word)
-                        known[word] = free
-                        free += 1
+                    if new:
+                        table[free:free + len(new)] = model.unseen(list(new))
+                        known.update(zip(new, range(free, free + len(new))))
+                        free += len(new)
                     sums += table[[known[w] for w in part]].sum(axis=0)
                 best = int(sums.argmax())
                 out.append((model.langs[best], float(1 / np.exp(np.clip(sums - sums[best], -700, 0)).sum())))
