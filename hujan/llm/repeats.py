@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from hujan.llm.shingles import polynomial_sums, words_with_spans
-from hujan.llm.storage import stored
+from hujan.llm.storage import join_counted, stored
 from hujan.plans.lineage import checkpointed
 
 PIECE = 16
@@ -104,14 +104,15 @@ def repeated_windows(docs: DataFrame, depth: int, unit: str) -> DataFrame:
     found = stored(docs.mapInPandas(runs, "doc long, first long, size int, at long, gram long, content long"))
 
     # Grams that occur again, told apart by whether all their runs are equal.
-    grams = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
-                                      F.max("content").alias("high")).where("n > 1")
-    again = checkpointed(found.join(grams, "gram").withColumn("plain", F.expr("low = high")).drop("n", "low", "high"))
-    contents = (again.where("not plain").groupBy("gram", "content")
+    grams = checkpointed(found.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("rows"), (F.min("content") == F.max("content")).alias("plain")).where("rows > 1"))
+    again = checkpointed(join_counted(found, grams, "gram"))
+    mixed = again.where("not plain")
+    contents = (mixed.groupBy("content")
                 .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "size", "at")).alias("run")))
     contents = checkpointed(contents)
     equal = again.where("plain").select("doc", "first", (F.col("first") + F.col("size")).alias("until")).unionByName(
-        again.where("not plain").join(contents.where("times > 1").select("gram", "content"), ["gram", "content"])
+        join_counted(mixed, contents.where("times > 1").select("content", F.col("times").alias("rows")), "content")
         .select("doc", "first", (F.col("first") + F.col("size")).alias("until")))
 
     # One run of each content, with its tokens, for the finer passes.
@@ -146,9 +147,10 @@ def repeated_windows(docs: DataFrame, depth: int, unit: str) -> DataFrame:
                 yield _frame(out, ["doc", "first", "times", "low", "high", "core", "hull"])
 
     parts = stored(cut.mapInPandas(pieces, "doc long, first long, low int, high int, times long, core long, hull long"))
-    cores = parts.groupBy("core").agg(F.sum("times").alias("n"), F.min("hull").alias("least"),
-                                      F.max("hull").alias("most")).where("n > 1")
-    shared = checkpointed(parts.join(cores, "core").select("doc", "first", "low", "high", F.expr("least = most").alias("plain")))
+    cores = checkpointed(parts.groupBy("core").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("times").alias("n"),
+        (F.min("hull") == F.max("hull")).alias("plain")).where("n > 1").drop("n"))
+    shared = checkpointed(join_counted(parts, cores, "core").select("doc", "first", "low", "high", "plain"))
     whole = shared.where("plain").select("doc", (F.col("first") + F.col("low")).alias("first"),
                                          (F.col("first") + F.col("high")).alias("until"))
 
@@ -166,9 +168,10 @@ def repeated_windows(docs: DataFrame, depth: int, unit: str) -> DataFrame:
                 yield _frame(out, ["doc", "times", "first", "name"])
 
     single = stored(edges.mapInPandas(windows, "doc long, first long, times long, name long"))
-    names = single.groupBy("name").agg(F.sum("times").alias("n")).where("n > 1").select("name")
+    names = checkpointed(single.groupBy("name").agg(F.count(F.lit(1)).alias("rows"), F.sum("times").alias("n"))
+                         .where("n > 1").drop("n"))
     return equal.unionByName(whole).unionByName(
-        single.join(names, "name").select("doc", "first", (F.col("first") + 1).alias("until")))
+        join_counted(single, names, "name").select("doc", "first", (F.col("first") + 1).alias("until")))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", depth: int = 400, unit: str = "bytes") -> DataFrame:

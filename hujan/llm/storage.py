@@ -22,3 +22,18 @@ def stored(df: DataFrame) -> DataFrame:
     path = new_work_path(df.sparkSession, "stored")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Inner join of ``rows`` to ``counted``, which has each ``key`` once with its number of ``rows``.
+
+    Keys that hold at least ``share`` of all rows are at most ``1 / share`` in
+    number, so they are sent to the rows by broadcast; only the others are
+    shuffled. ``counted`` is read several times: pass a stored or checkpointed table.
+    """
+    many = F.col("rows") >= rows.count() * share
+    hot = counted.where(many).drop("rows")
+    if hot.isEmpty():
+        return rows.join(counted.drop("rows"), key)
+    others = rows.join(F.broadcast(hot), key, "left_anti").join(counted.where(~many).drop("rows"), key)
+    return rows.join(F.broadcast(hot), key).unionByName(others)
