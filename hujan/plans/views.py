@@ -2,14 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hujan.operators import analysis, reports
 
+# Millimetres of total rainfall that share a band when the published ranking is computed.
+BAND_MM = 100
+
+
+def live_rainfall_ranking(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """The rainfall ranking as one lazy plan, so that a view over it follows the stored readings.
+
+    Stations are ranked within bands of similar totals; a band starts after
+    the stations of all wetter bands. The number of bands depends on how much
+    it can rain, not on the number of stations.
+    """
+    totals = analysis.rainfall_totals(readings, cities).withColumn("band", F.floor(F.col("total_rainfall_mm") / BAND_MM))
+    wettest = F.col("band").desc_nulls_first()
+    before = F.sum("stations").over(Window.orderBy(wettest).rowsBetween(Window.unboundedPreceding, -1))
+    bands = totals.groupBy("band").agg(F.count(F.lit(1)).alias("stations")).select(
+        F.col("band").alias("b"), F.coalesce(before, F.lit(0)).alias("before"))
+    within = F.rank().over(Window.partitionBy("band").orderBy(F.col("total_rainfall_mm").desc_nulls_first()))
+    return totals.withColumn("within", within).join(F.broadcast(bands), F.col("band").eqNullSafe(F.col("b"))).select(
+        "city_name", "total_rainfall_mm", "avg_daily_rainfall_mm",
+        (F.col("before") + F.col("within")).cast("int").alias("rainfall_rank"))
+
+
 VIEW_NAMES = {
     "v_moving_avg_temp": analysis.moving_avg_temp,
     "v_day_over_day_change": analysis.day_over_day_change,
-    "v_city_rainfall_ranking": analysis.rainfall_ranking,
+    "v_city_rainfall_ranking": live_rainfall_ranking,
     "v_extremes_per_city": analysis.extremes_per_city,
 }
 
@@ -19,7 +41,8 @@ def publish_views(spark: SparkSession, readings: DataFrame, cities: DataFrame,
     """Register the four analyses under fixed, replaceable names for ``spark.sql``.
 
     Views stay lazy: each query over them re-plans from the tables, so a filter
-    on a view's station columns still reaches the join below its window.
+    on a view's station columns still reaches the join below its window. Views
+    over a readings store show new values after each of its merges.
     With ``global_views`` they are visible to every session of the application
     (as ``global_temp.<name>``).
     """
@@ -32,6 +55,14 @@ def publish_views(spark: SparkSession, readings: DataFrame, cities: DataFrame,
     return list(VIEW_NAMES)
 
 
+def refresh_views(spark: SparkSession) -> None:
+    """Let the published views list their files again, after the files have changed."""
+    for name in VIEW_NAMES:
+        for view in (name, f"global_temp.{name}"):
+            if spark.catalog.tableExists(view):
+                spark.catalog.refreshTable(view)
+
+
 def view_summary(spark: SparkSession, names: list[str]) -> DataFrame:
     """Row count of each published view, as a DataFrame."""
     parts = [spark.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("view_name"), "rows")

@@ -3,7 +3,11 @@
 Landed files are read as a file stream with the declared raw schema. Each
 micro-batch may hold several landed batches; ``foreachBatch`` then
 
-1. stages the micro-batch rows in the shared folder (one read of the files);
+1. reads every landed row of the batches it meets, from the folders of its
+   files, and stages them in the shared folder. A batch in several files is so
+   decided whole by the first trigger that sees any of them; later triggers
+   pass over it. Its files must appear together, and a folder for each batch
+   (or group of batches) keeps this read small;
 2. decides per landed batch whether it loads: a batch fails whole when a
    valid row names no stored station or cannot be stored;
 3. writes rejected rows with their reason and every batch's outcome, keyed by
@@ -30,11 +34,13 @@ from pyspark.sql.streaming import StreamingQuery
 from hujan import session as S
 from hujan.functions import rules
 from hujan.operators import loading
+from hujan.plans.lineage import checkpointed
 from hujan.plans.sizing import small_side
 from hujan.plans.storage import ReadingsStore
 from hujan.schemas import MEASURES, RAW_READINGS
 
 RAW_COLUMNS = [f.name for f in RAW_READINGS.fields]
+OUTCOME_KEYS = "batch_id long, epoch_id long"
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,7 +68,7 @@ class BatchApplier:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = self.spark
         path = S.new_work_path(spark, f"microbatch-{epoch_id}")
-        batch.select(*RAW_COLUMNS).write.parquet(path)
+        self.whole_batches(batch, epoch_id).write.parquet(path)
         try:
             rows = spark.read.schema(RAW_READINGS).parquet(path)
             self.apply(rows, epoch_id)
@@ -71,6 +77,20 @@ class BatchApplier:
         if self.after_write is not None:
             self.after_write(epoch_id)
 
+    def whole_batches(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        """All landed rows of the batches in ``batch`` that no earlier micro-batch has decided."""
+        seen = checkpointed(batch.select("batch_id", F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")).distinct())
+        ids = seen.select("batch_id").distinct()
+        if S.path_exists(self.spark, self.outcomes_path):
+            earlier = self.spark.read.schema(OUTCOME_KEYS).parquet(self.outcomes_path).where(F.col("epoch_id") < epoch_id)
+            ids = ids.join(earlier, "batch_id", "left_anti")
+        # One folder for each file of the trigger at most.
+        folders = [r[0] for r in seen.select("folder").distinct().collect()]
+        if not folders:
+            return batch.select(*RAW_COLUMNS)
+        landed = self.spark.read.schema(RAW_READINGS).parquet(*folders).select(*RAW_COLUMNS)
+        return landed.join(small_side(ids), "batch_id", "left_semi").select(*RAW_COLUMNS)
+
     def apply(self, rows: DataFrame, epoch_id: int) -> None:
         now = self.clock()
         outcomes = loading.batch_outcomes(rows, self.cities)
@@ -110,7 +130,8 @@ def incremental_load(spark: SparkSession, landing_dir: str, store: ReadingsStore
                      after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the incremental load stream and return its handle."""
     applier = BatchApplier(spark, store, cities, outcomes_path, quarantine_path, clock, after_write)
-    writer = (landed_stream(spark, landing_dir, max_files_per_trigger).writeStream
+    landed = landed_stream(spark, landing_dir, max_files_per_trigger).select("*", "_metadata.file_path")
+    writer = (landed.writeStream
               .foreachBatch(applier).option("checkpointLocation", checkpoint_dir))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

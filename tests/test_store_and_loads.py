@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hujan.operators import audit
+from hujan.operators import analysis, audit
 from hujan.plans import loads
 from hujan.plans.runlog import RunLog
-from hujan.plans.storage import ReadingsStore
+from hujan.plans.storage import ConstraintError, ReadingsStore
+from hujan.plans.views import VIEW_NAMES, publish_views
 from hujan.schemas import ARCHIVE_RESPONSES, CITIES, RAW_READINGS, READINGS
 from hujan.sources import archive
 
@@ -82,6 +83,28 @@ def test_merge_replaces_inserts_and_leaves_other_months(spark, store):
     assert again == {k: v[0] for k, v in got.items()}
 
 
+def test_published_views_follow_a_merge(spark, store):
+    publish_views(spark, store.read(), cities(spark))
+    before = {name: spark.table(name).collect() for name in VIEW_NAMES}
+    store.merge(spark.createDataFrame(
+        [(2, dt.date(2026, 7, 1), D("39.0"), D("22.0"), D("28.0"), D("250.0")),
+         (1, dt.date(2026, 7, 2), D("38.0"), D("22.0"), D("29.0"), D("0.0"))],
+        "city_id long, reading_date date, temp_max_c decimal(4,1), temp_min_c decimal(4,1), "
+        "temp_mean_c decimal(4,1), rainfall_mm decimal(6,1)"), NOW)
+    for name in VIEW_NAMES:
+        build = getattr(analysis, {"v_city_rainfall_ranking": "rainfall_ranking"}.get(name, name[2:]))
+        now = sorted(spark.table(name).collect(), key=str)
+        assert now == sorted(build(store.read(), cities(spark)).collect(), key=str)
+        assert now != sorted(before[name], key=str)
+
+
+def test_merge_refuses_repeated_keys(spark, store):
+    before = sorted(store.read().collect(), key=str)
+    with pytest.raises(ConstraintError, match="primary key"):
+        store.merge(store.read().where("city_id = 1").unionByName(store.read().where("city_id = 1")), NOW)
+    assert sorted(store.read().collect(), key=str) == before
+
+
 def test_older_feed_position_never_undoes_a_later_one(spark, store):
     schema = ("city_id long, reading_date date, temp_max_c decimal(4,1), temp_min_c decimal(4,1), "
               "temp_mean_c decimal(4,1), rainfall_mm decimal(6,1), source_seq long")

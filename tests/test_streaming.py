@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from hujan.operators import audit, outcomes, quality
@@ -77,6 +78,19 @@ def test_incremental_load_equals_batch_replay(spark, scratch):
                                                             13: "success"}
 
 
+@pytest.mark.parametrize("files", [1, 2, 5])
+def test_batch_in_several_files_is_decided_whole(spark, scratch, files):
+    store = ReadingsStore(spark, f"{scratch}/store")
+    store.create(readings(spark))
+    for row in FEED:
+        land(spark, f"{scratch}/landing", [row])
+    run(spark, scratch, store, files=files).awaitTermination()
+    assert sorted(store.read().collect()) == expected(spark)
+    log = spark.read.parquet(f"{scratch}/outcomes").collect()
+    assert sorted((r.batch_id, r.outcome) for r in log) == [
+        (10, "success"), (11, "success"), (12, "failed"), (13, "success")]
+
+
 def test_restart_after_crash_between_write_and_commit(spark, scratch):
     store = ReadingsStore(spark, f"{scratch}/store")
     store.create(readings(spark))
