@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from hujan.llm.storage import stored
 from hujan.plans.lineage import checkpointed
 from hujan.plans.ordering import with_position
 from hujan.plans.sizing import small_side
@@ -40,7 +41,7 @@ def source_targets(sizes: DataFrame, max_epochs: int = MAX_EPOCHS, weights: tupl
     ranked = with_position(totals, [F.col("source").asc_nulls_last()], "__place")
     turn = F.array(*[F.lit(float(w)) for w in weights])
     limit = F.col("source_size") * F.lit(float(max_epochs))
-    sources = checkpointed(ranked.select(
+    sources = stored(ranked.select(
         "source", "source_size", limit.alias("limit"),
         F.element_at(turn, (F.pmod(F.col("__place") - 1, F.lit(len(weights))) + 1).cast("int")).alias("weight")))
     words, free = sources.agg(F.sum("source_size"), F.sum("weight")).first()
@@ -72,7 +73,7 @@ def allot(docs: DataFrame, key: str, seed: int = 1, source: str = "source", size
 
     # Where in the seeded order the rest is reached: first the step, then the place inside it.
     steps = checkpointed(sizes.groupBy("source", "step").agg(F.sum("size").alias("words")))
-    plan = checkpointed(_reached(steps, plan, "step").select("p.*", F.col("at").alias("last_step"), F.col("before")))
+    plan = stored(_reached(steps, plan, "step").withColumnRenamed("at", "last_step"))
     inside = (sizes.alias("d").join(small_side(plan).alias("q"), F.col("d.source").eqNullSafe(F.col("q.source"))
                                     & (F.col("d.step") == F.col("q.last_step")))
               .groupBy("d.source", "d.order").agg(F.sum("d.size").alias("words"), F.first("q.rest").alias("rest"),
@@ -80,7 +81,7 @@ def allot(docs: DataFrame, key: str, seed: int = 1, source: str = "source", size
     place = F.coalesce(F.expr("sum(words) over (partition by source order by `order` "
                               "rows between unbounded preceding and 1 preceding)"), F.lit(0))
     share = (F.col("rest") - F.col("before") - place) / F.greatest(F.col("words"), F.lit(1))
-    inside = checkpointed(inside.select("source", "order", F.greatest(F.lit(0.0), F.least(F.lit(1.0), share)).alias("share")))
+    inside = stored(inside.select("source", "order", F.greatest(F.lit(0.0), F.least(F.lit(1.0), share)).alias("share")))
 
     out = (docs.withColumn("__order", order).withColumn("__step", step).alias("d")
            .join(small_side(plan).alias("q"), F.col(f"d.{source}").eqNullSafe(F.col("q.source")), "left")
@@ -96,7 +97,7 @@ def allot(docs: DataFrame, key: str, seed: int = 1, source: str = "source", size
 def _reached(steps: DataFrame, plan: DataFrame, at: str) -> DataFrame:
     """The first step of each source at which the running sum of words reaches ``rest``."""
     running = steps.withColumn("sum", F.expr(f"sum(words) over (partition by source order by {at})"))
-    found = (running.alias("r").join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
+    found = (running.alias("r").join(small_side(plan).alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
              .where((F.col("r.sum") >= F.col("p.rest")) & (F.col("r.sum") - F.col("r.words") < F.col("p.rest")))
              .select(F.col("r.source").alias("s"), F.col(f"r.{at}").alias("at"), (F.col("r.sum") - F.col("r.words")).alias("before")))
     return (plan.alias("p").join(found.alias("f"), F.col("p.source").eqNullSafe(F.col("f.s")), "left")
