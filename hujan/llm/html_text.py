@@ -6,8 +6,11 @@ holds the article. The lowest density on the way from it up to ``body`` is the
 threshold: other parts of the page at least as dense are kept as well, each
 cut down to its own densest element.
 
-Scripts, forms, navigation, adverts and reader comments hold no article text,
-whatever their density, so they are dropped while the page is read.
+Forms, navigation, adverts and reader comments are side parts: they are left
+out, however dense, as long as the article stands elsewhere. Themes also put such
+names on elements around a whole page ("has-sidebar"), and some pages are one
+form. So a side part whose text far exceeds all that stands outside side parts
+counts as a part of the page like any other.
 """
 
 from __future__ import annotations
@@ -19,8 +22,15 @@ import pandas as pd
 from pyspark.sql import Column, functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = frozenset(("head script style noscript template iframe object svg canvas nav footer aside form button "
-                     "select textarea dialog menu").split())
+# These never hold text that a reader sees.
+UNSEEN = frozenset("script style title template".split())
+# How many times the text outside side parts a side part must hold to count as the article.
+WRAPS = 2
+# The same for parts that are often longer than the article (what readers write, lists to choose from), and for
+# all parts when the page has an <article> or <main> with text elsewhere.
+WRAPS_LONG = 50
+_SIDE_TAGS = (dict.fromkeys("noscript nav footer aside form dialog menu".split(), WRAPS)
+              | dict.fromkeys("iframe object svg canvas button select textarea".split(), WRAPS_LONG))
 INLINE = frozenset(("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr").split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -29,6 +39,9 @@ _SIDE_PART = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+# Such names tell how a page is laid out around its article.
+_LAYOUT = re.compile(r"(?:has|no|with|without)[_-]", re.I)
+_READERS_PART = re.compile(r"(?:^|[_-])(?:comments?|disqus|replies|respond)(?:$|[_-])", re.I)
 # An open <p> ends where one of these starts.
 _ENDS_PARAGRAPH = frozenset(("address article aside blockquote details div dl fieldset figcaption figure footer form h1 "
                              "h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul").split())
@@ -36,15 +49,21 @@ _ENDS_PARAGRAPH = frozenset(("address article aside blockquote details div dl fi
 _ENDS_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
 _BORDERS = frozenset("ul ol dl table div article section body main aside blockquote".split())
+# The end tags of these also end what is still open inside them.
+_ENDS_INNER = _BORDERS | frozenset("nav footer header form dialog menu".split())
 _WHITE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "density", "spread")
+    """An element; ``side`` holds the names that make it a side part, ``wraps`` the factor for it and its inner parts."""
+
+    __slots__ = ("tag", "parent", "children", "side", "wraps", "chars", "link_chars", "tags", "density", "spread", "peak")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent = tag, parent
         self.children: list[Node | str] = []
+        self.side: set[str] = set()
+        self.wraps = parent.wraps if parent else 0
 
 
 class _Reader(HTMLParser):
@@ -53,14 +72,13 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("body", None)
-        self.skipped: list[str] = []
+        self.unseen = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            if tag == self.skipped[0] and tag not in VOID:
-                self.skipped.append(tag)
+        if self.unseen or tag in ("html", "head", "body"):
             return
-        if tag in ("html", "body"):
+        if tag in UNSEEN:
+            self.unseen = tag
             return
         if tag == "br":
             self.at.children.append(" ")
@@ -71,24 +89,28 @@ class _Reader(HTMLParser):
             self._close({"p"}, _BORDERS)
         if tag in _ENDS_SAME:
             self._close(_ENDS_SAME[tag], _BORDERS - {"div"})
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        page_header = tag == "header" and not self._within("article")
-        if tag in DROPPED or page_header or tag not in ("article", "main") and _SIDE_PART.search(marks):
-            self.skipped = [tag]
-            return
         node = Node(tag, self.at)
+        if tag in _SIDE_TAGS or tag == "header" and not self._within("article"):
+            node.side.add(f"<{tag}>")
+            node.wraps = max(node.wraps, _SIDE_TAGS.get(tag, WRAPS))
+        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        if tag not in ("article", "main") and _SIDE_PART.search(marks):
+            names = [name for name in marks.split() if _SIDE_PART.search(name) and not _LAYOUT.match(name)]
+            if names:
+                node.side.update(names)
+                node.wraps = max(node.wraps, WRAPS_LONG if any(map(_READERS_PART.search, names)) else WRAPS)
         self.at.children.append(node)
         self.at = node
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.pop()
+        if self.unseen:
+            if tag == self.unseen:
+                self.unseen = ""
             return
-        self._close({tag}, frozenset() if tag in _BORDERS else _BORDERS)
+        self._close({tag}, frozenset() if tag in _ENDS_INNER else _BORDERS)
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if not self.unseen:
             self.at.children.append(data)
 
     def _within(self, tag: str) -> bool:
@@ -108,21 +130,65 @@ class _Reader(HTMLParser):
 
 
 def _measure(root: Node) -> list[Node]:
-    """Set characters, tags, density and the children's density sum; parents come first in the list."""
+    """Set every element's measures, in which side parts inside it don't count; parents come first in the list."""
     order = [root]
     for node in order:
         order.extend(c for c in node.children if isinstance(c, Node))
     for node in reversed(order):
-        own = sum(len(_WHITE.sub(" ", c).strip()) for c in node.children if isinstance(c, str))
-        inner = [c for c in node.children if isinstance(c, Node)]
+        own = sum(len(" ".join(c.split())) for c in node.children if isinstance(c, str))
+        inner = [c for c in node.children if isinstance(c, Node) and not c.side]
         node.chars = own + sum(c.chars for c in inner)
         node.link_chars = node.chars if node.tag == "a" else sum(c.link_chars for c in inner)
         node.tags = sum(c.tags + (c.tag not in INLINE or c.tag == "a") for c in inner)
         node.density = (node.chars - node.link_chars) / max(node.tags, 1)
         node.spread = sum(c.density for c in inner if c.tag not in INLINE) + own
+        node.peak = max([node.spread if node.chars > node.link_chars else 0, *(c.peak for c in inner)])
     return order
 
 
+def _around(node: Node) -> list[Node]:
+    """The element and all that hold it, from the inside out."""
+    out = [node]
+    while out[-1].parent:
+        out.append(out[-1].parent)
+    return out
+
+
+def _without_side_parts(root: Node) -> list[Node]:
+    """Measure the page, take side parts that hold the article for normal ones, and list what is not in a side part.
+
+    A name that stands on the article says nothing on this page, so it marks no
+    other element either. Each round at least doubles the text or the density
+    outside side parts, so there are few.
+    """
+    order = _measure(root)
+    while True:
+        text = root.chars - root.link_chars
+
+        def holds_article(node: Node, wraps: int) -> bool:
+            return node.chars - node.link_chars > wraps * text or node.peak > wraps * root.peak
+
+        wrappers = [n for n in order if n.side and n.chars > n.link_chars and holds_article(n, n.wraps)]
+        if wrappers:
+            named = [n for n in order if n.tag in ("article", "main") and n.chars > n.link_chars
+                     and not any(a.side for a in _around(n))]
+            wrappers = [n for n in wrappers if holds_article(n, WRAPS_LONG) or all(a in _around(n) for a in named)]
+        if not wrappers:
+            break
+        node = max(wrappers, key=lambda n: (n.chars - n.link_chars) / n.wraps)
+        names = {name for name in node.side if name[0] != "<"}
+        for outer in _around(node):
+            outer.side = set()
+        for other in order:
+            other.side -= names
+        order = _measure(root)
+    seen = [root]
+    for node in seen:
+        node.children = [c for c in node.children if isinstance(c, str) or not c.side]
+        seen.extend(c for c in node.children if isinstance(c, Node))
+    return seen
+
+
 def _blocks(nodes: list[Node]) -> str:
     """Text of the nodes in page order, one line for each block."""
     lines, words = [], []
@@ -157,7 +223,7 @@ def main_text(html: str | None) -> str:
     reader = _Reader()
     reader.feed(html)
     reader.close()
-    order = _measure(reader.root)
+    order = _without_side_parts(reader.root)
     best = max(order, key=lambda n: n.spread)
     if not best.chars:
         return ""

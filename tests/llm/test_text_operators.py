@@ -182,6 +182,27 @@ def test_main_text_leaves_out_everything_around_it():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+ARTICLE = "".join(f"<p>Paragraph {i} of the article has quite a few words to read.</p>" for i in range(6))
+SIDE = '<div class="sidebar"><p>Other stories that you may like to read next.</p></div>'
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="site has-sidebar"><div>{ARTICLE}</div>{SIDE}</div>',
+    f'<p>Our motto</p><div class="layout no-comments"><div>{ARTICLE}</div>{SIDE}</div>',
+    f'<div class="layout comments-open"><div>{ARTICLE}</div>{SIDE}</div>',
+    f'<form action="/"><div class="page sidebar-left"><div>{ARTICLE}</div>{SIDE}</div></form>',
+    f'<p class="notice">We moved.{ARTICLE}{SIDE}',
+    f'<ul class="menu"><li class="share">Tell others</ul><div>{ARTICLE}</div>{SIDE}',
+    f'<div><aside>Note</div><div>{ARTICLE}</div>{SIDE}',
+    f'<head><meta charset="utf-8"><body><div>{ARTICLE}</div>{SIDE}',
+    f'<div>{ARTICLE}</div><div id="comments">{"<p>Readers often write far more than the author did.</p>" * 60}</div>',
+    f'<article><h1>Short</h1></article>{SIDE}',
+])
+def test_side_parts_are_left_out_unless_they_hold_the_article(page):
+    text = html_text.main_text(page)
+    assert text == "Short" or [line for line in text.split("\n") if line != "Our motto"] == ARTICLE[3:-4].split("</p><p>")
+
+
 def test_arc_files_become_warc_files(spark, scratch):
     payloads = [b"same", b"caf\xe9 \x00\xff", b"", b"same", b"same"]
     blocks = [b"HTTP/1.0 200 OK\r\nX-N: %d\r\n\r\n" % i + p for i, p in enumerate(payloads)]
