@@ -3,8 +3,9 @@
 Every element of a page gets a density: its characters outside links for each
 tag it holds. The element whose children's densities have the greatest sum
 holds the article. The lowest density on the way from it up to ``body`` is the
-threshold: other parts of the page at least as dense are kept as well, each
-cut down to its own densest element.
+threshold: other parts of the page at least as dense are kept as well. Text that
+stands directly in an element on this way is such a part, too, from one block to
+the next.
 
 Forms, navigation, adverts and reader comments are side parts: they are left
 out, however dense, as long as the article stands elsewhere. Themes also put such
@@ -15,6 +16,7 @@ counts as a part of the page like any other.
 
 from __future__ import annotations
 
+import itertools
 import re
 from html.parser import HTMLParser
 
@@ -189,6 +191,20 @@ def _without_side_parts(root: Node) -> list[Node]:
     return seen
 
 
+def _parts(node: Node, path: set[int]) -> list[Node]:
+    """The element's children; text and inline elements between blocks (or elements of ``path``) make one part."""
+    parts: list[Node] = []
+    for bare, run in itertools.groupby(node.children, lambda c: isinstance(c, str) or c.tag in INLINE and id(c) not in path):
+        if bare:
+            part = Node("p", node)
+            part.children = list(run)
+            _measure(part)
+            parts.append(part)
+        else:
+            parts.extend(run)
+    return parts
+
+
 def _blocks(nodes: list[Node]) -> str:
     """Text of the nodes in page order, one line for each block."""
     lines, words = [], []
@@ -247,7 +263,7 @@ def main_text(html: str | None) -> str:
                 node.density >= threshold or node.tag in HEADINGS) and node.chars > node.link_chars:
             kept.append(node)
         elif id(node) in path:
-            todo.extend(c for c in reversed(node.children) if isinstance(c, Node))
+            todo.extend(reversed(_parts(node, path)))
     return _blocks(kept)
 
 

@@ -203,6 +203,14 @@ def test_side_parts_are_left_out_unless_they_hold_the_article(page):
     assert text == "Short" or [line for line in text.split("\n") if line != "Our motto"] == ARTICLE[3:-4].split("</p><p>")
 
 
+def test_bare_text_beside_the_densest_element_is_kept():
+    bare = "This paragraph stands directly in the page, with <i>only</i> line breaks around it.<br><br>"
+    page = f'{bare}<a href="/">Home</a><div>{ARTICLE}</div>{bare}<div><a href="/2">Next</a></div>By me<hr>'
+    lines = html_text.main_text(page).split("\n")
+    plain = "This paragraph stands directly in the page, with only line breaks around it."
+    assert lines == [f"{plain} Home", *ARTICLE[3:-4].split("</p><p>"), plain]
+
+
 def test_arc_files_become_warc_files(spark, scratch):
     payloads = [b"same", b"caf\xe9 \x00\xff", b"", b"same", b"same"]
     blocks = [b"HTTP/1.0 200 OK\r\nX-N: %d\r\n\r\n" % i + p for i, p in enumerate(payloads)]
