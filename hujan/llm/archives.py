@@ -106,8 +106,11 @@ def _names(schema: str) -> list[str]:
     return [part.split(" ")[0] for part in schema.split(", ")]
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
+def _files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Files named ``*.kind``, with or without ``.gz``, and those of the text writer, in ``path`` and all folders below."""
+    names = "{*.%s,*.%s,*.gz,*.txt}" % (kind, kind.upper())
+    return (spark.read.format("binaryFile").option("pathGlobFilter", names).option("recursiveFileLookup", True)
+            .load(path).select("path", "content"))
 
 
 def read_arc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -121,7 +124,7 @@ def read_arc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame
                     records = ((*r[:7], r[7], None, *r[9:]) for r in records)
                 yield from _in_batches(records, _names(ARC_SCHEMA), 8 if payloads else 7)
 
-    return _files(spark, path).mapInPandas(parsed, ARC_SCHEMA)
+    return _files(spark, path, "arc").mapInPandas(parsed, ARC_SCHEMA)
 
 
 def convert(spark: SparkSession, arc_path: str, warc_path: str) -> None:
@@ -192,4 +195,4 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             for content in frame["content"]:
                 yield from _in_batches(warc_records(content), _names(WARC_SCHEMA), 5)
 
-    return _files(spark, path).mapInPandas(parsed, WARC_SCHEMA)
+    return _files(spark, path, "warc").mapInPandas(parsed, WARC_SCHEMA)

@@ -231,6 +231,20 @@ def test_arc_files_become_warc_files(spark, scratch):
     assert found[0]["refers_to"] == found[3]["refers_to"] == found[4]["record_id"]
 
 
+def test_plain_archives_in_subfolders_are_read(spark, scratch):
+    for name, opened in (("a.arc.gz", gzip.open), ("2001/b.arc", open), ("2001/05/c.ARC", open)):
+        os.makedirs(os.path.dirname(f"{scratch}/arc/{name}"), exist_ok=True)
+        with opened(f"{scratch}/arc/{name}", "wb") as out:
+            out.write(b"http://x.test/%s 192.0.2.1 20010101000000 text/plain 4\ntext\n" % name.encode())
+    archives.convert(spark, f"{scratch}/arc", f"{scratch}/warc/all")
+    os.makedirs(f"{scratch}/warc/plain")
+    with open(f"{scratch}/warc/plain/d.warc", "wb") as out:
+        out.write(b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-Date: 2001-01-01T00:00:00Z\r\n"
+                  b"WARC-Target-URI: http://x.test/d.warc\r\nContent-Length: 4\r\n\r\ntext\r\n\r\n")
+    found = sorted(r["uri"].partition("test/")[2] for r in archives.read_warc(spark, f"{scratch}/warc").collect())
+    assert found == ["2001/05/c.ARC", "2001/b.arc", "a.arc.gz", "d.warc"]
+
+
 def test_swapped_identity_terms_keep_the_score(spark):
     r = random.Random(0)
     data = [(" ".join(r.choices("the a of and women men went home today".split(), k=8)) + (" idiot" if i % 4 == 0 else ""), int(i % 4 == 0))
