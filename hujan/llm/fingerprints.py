@@ -13,7 +13,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from hujan.llm.near_duplicates import _compare, components
 from hujan.llm.shingles import MinHash, shingle_sets
+from hujan.llm.storage import stored
 
 PERMUTATIONS = 128
 WORDS = 5
@@ -51,21 +53,23 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def resembling(docs: DataFrame, key: str, text: str, least: float = 0.8) -> DataFrame:
-    """``key``, ``twin`` and ``jaccard`` of documents that resemble the first document of a band they share.
-
-    Bands of the fingerprints are grouped, and each document is compared with
-    the lowest key in its groups, never with all others, so a large group costs
-    one comparison for each member. Jaccard similarities are those of the full
-    shingle sets. Rows with a null key or without words take no part.
+    """``key``, ``twin`` and ``jaccard`` of pairs that link all documents which resemble each other; ``twin`` is the lower key.
+
+    Documents that share a band of their fingerprints are candidates. Each is
+    first compared with the lowest key of its bands, which links most copies of
+    a text. In every band whose documents are not all linked by then, those not
+    yet linked are compared with each other, in blocks of bounded size.
+    Documents that are linked through others need no pair of their own. Jaccard
+    similarities are those of the full shingle sets. Rows with a null key or
+    without words take no part.
     """
     rows = docs.where(F.col(key).isNotNull() & (F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]")) > 0)).select(
-        F.col(key).alias("key"), F.col(text).alias("text"))
+        F.col(key).alias("key"), F.col(text).alias("text")).dropDuplicates(["key"])
     prints = rows.select("key", F.unbase64(fingerprints(F.col("text"))[0]).alias("print"))
     width = 2 * BAND
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("print", i * width + 1, width)) for i in range(PERMUTATIONS // BAND)])
-    banded = prints.select("key", F.explode(bands).alias("band"))
-    first = banded.groupBy("band").agg(F.min("key").alias("twin"), F.max("key").alias("last")).where("twin != last")
-    pairs = banded.join(first, "band").where("key != twin").select("key", "twin").distinct()
+    banded = stored(prints.select("key", F.xxhash64("key").alias("node"), F.explode(bands).alias("group")))
+    first = banded.groupBy("group").agg(F.min("key").alias("twin"), F.max("key").alias("last")).where("twin != last")
 
     @F.pandas_udf("double")
     def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -75,7 +79,26 @@ def resembling(docs: DataFrame, key: str, text: str, least: float = 0.8) -> Data
             out.append(both / (len(a) + len(b) - both))
         return pd.Series(out, dtype=float)
 
-    compared = (pairs.join(rows, "key").withColumnRenamed("text", "own")
-                .join(rows.select(F.col("key").alias("twin"), F.col("text").alias("other")), "twin")
-                .select("key", "twin", jaccard("own", "other").alias("jaccard")))
-    return compared.where(F.col("jaccard") >= least).dropDuplicates(["key", "twin"]).withColumnRenamed("key", key)
+    def alike(pairs: DataFrame) -> DataFrame:
+        compared = (pairs.distinct().join(rows, "key").withColumnRenamed("text", "own")
+                    .join(rows.select(F.col("key").alias("twin"), F.col("text").alias("other")), "twin")
+                    .select("key", "twin", jaccard("own", "other").alias("jaccard")))
+        return stored(compared.where(F.col("jaccard") >= least))
+
+    led = alike(banded.join(first, "group").where("key != twin").select("key", "twin"))
+    labels = components(led.select(F.xxhash64("key").alias("x"), F.xxhash64("twin").alias("y")))
+    labelled = stored(banded.join(first.select("group"), "group").join(labels, "node", "left")
+                      .select("group", "node", F.coalesce("label", "node").alias("label")))
+    mixed = labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+
+    @F.pandas_udf("binary")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([s.tobytes() for s in shingle_sets(texts, WORDS)], dtype=object)
+
+    sets = rows.select(F.xxhash64("key").alias("node"), shingles("text").alias("shingles"))
+    links = _compare(labelled.join(mixed.select("group"), "group"), sets, round(100 * least, 6)).distinct()
+    names = rows.select("key", F.xxhash64("key").alias("node"))
+    named = (links.join(names.select(F.col("node").alias("x"), F.col("key").alias("a")), "x")
+             .join(names.select(F.col("node").alias("y"), F.col("key").alias("b")), "y"))
+    rest = alike(named.select(F.greatest("a", "b").alias("key"), F.least("a", "b").alias("twin")))
+    return led.unionByName(rest).distinct().withColumnRenamed("key", key)

@@ -170,6 +170,17 @@ def test_fingerprints_follow_similarity(spark):
     assert [(r["doc_id"], r["twin"]) for r in twins] == [(1, 0)] and twins[0]["jaccard"] >= 0.8
 
 
+def test_resembling_pages_of_one_template_match_brute_force(spark):
+    texts = []
+    for i in range(560):
+        own = [f"p{i - i % 2 if i % 20 < 2 else i}w{j}" for j in range(30)]
+        texts.append(" ".join([f"t{j}" for j in range(170)] + own[:25] + (["edited"] * 5 if i % 2 else own[25:])))
+    sets = [set(held.tolist()) for held in shingle_sets(texts, 5)]
+    expected = {(b, a) for a, b in itertools.combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    found = fingerprints.resembling(rows(spark, texts), "doc_id", "text").collect()
+    assert len(expected) == 28 and {(r["doc_id"], r["twin"]) for r in found} == expected
+
+
 PAGE = """<html><head><title>t</title><style>p{}</style></head><body><header>Site name</header><nav><a href="/">Home</a></nav>
 <div class="cookie-notice">We use cookies on this site, so please agree to that before you read on.</div>
 <div id="main"><h1>Head &amp; line</h1><p><b>First   part,<br>with more<p>Second &lt;part&gt; has enough words to count as text.</p>
