@@ -3,13 +3,16 @@
 Landed files are read as a file stream with the declared raw schema. Each
 micro-batch may hold several landed batches; ``foreachBatch`` then
 
-1. reads every landed row of the batches it meets, from the folders of its
+1. reads every landed row of the batches it meets, from the folders of their
    files, and stages them in the shared folder. A batch in several files is so
-   decided whole by the first trigger that sees any of them; later triggers
-   pass over it. Its files must appear together, and a folder for each batch
-   (or group of batches) keeps this read small;
+   decided with all files that are there. Its outcome names them: later
+   triggers pass over these files, and decide the batch again, with all its
+   rows, when they meet another one. Landed files must stay where they are,
+   and a folder for each batch (or group of batches) keeps this read small;
 2. decides per landed batch whether it loads: a batch fails whole when a
-   valid row names no stored station or cannot be stored;
+   valid row names no stored station or cannot be stored. When a file that
+   arrives after its batch was loaded makes it fail, the rows loaded before
+   stay in the store, and the outcome's message says so;
 3. writes rejected rows with their reason and every batch's outcome, keyed by
    the micro-batch id, with a partition overwrite so a re-run replaces them;
 4. merges the latest valid row per station day of the successful batches
@@ -40,7 +43,7 @@ from hujan.plans.storage import ReadingsStore
 from hujan.schemas import MEASURES, RAW_READINGS
 
 RAW_COLUMNS = [f.name for f in RAW_READINGS.fields]
-OUTCOME_KEYS = "batch_id long, epoch_id long"
+OUTCOME_KEYS = "batch_id long, epoch_id long, outcome string, files array<string>"
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,37 +73,53 @@ class BatchApplier:
         path = S.new_work_path(spark, f"microbatch-{epoch_id}")
         self.whole_batches(batch, epoch_id).write.parquet(path)
         try:
-            rows = spark.read.schema(RAW_READINGS).parquet(path)
+            rows = spark.read.parquet(path)
             self.apply(rows, epoch_id)
         finally:
             S.delete_path(spark, path)
         if self.after_write is not None:
             self.after_write(epoch_id)
 
+    def earlier_outcomes(self, epoch_id: int) -> DataFrame:
+        if not S.path_exists(self.spark, self.outcomes_path):
+            return self.spark.createDataFrame([], OUTCOME_KEYS)
+        return self.spark.read.schema(OUTCOME_KEYS).parquet(self.outcomes_path).where(F.col("epoch_id") < epoch_id)
+
     def whole_batches(self, batch: DataFrame, epoch_id: int) -> DataFrame:
-        """All landed rows of the batches in ``batch`` that no earlier micro-batch has decided."""
-        seen = checkpointed(batch.select("batch_id", F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")).distinct())
-        ids = seen.select("batch_id").distinct()
-        if S.path_exists(self.spark, self.outcomes_path):
-            earlier = self.spark.read.schema(OUTCOME_KEYS).parquet(self.outcomes_path).where(F.col("epoch_id") < epoch_id)
-            ids = ids.join(earlier, "batch_id", "left_anti")
-        # One folder for each file of the trigger at most.
-        folders = [r[0] for r in seen.select("folder").distinct().collect()]
+        """All landed rows of the batches in ``batch`` that have a file no earlier micro-batch has decided.
+
+        ``file_path`` names each row's file, and ``decided`` tells whether an earlier outcome covers it.
+        """
+        known = self.earlier_outcomes(epoch_id).select("batch_id", F.explode("files").alias("file_path")).distinct()
+        seen = checkpointed(batch.select("batch_id", "file_path").distinct())
+        fresh = checkpointed(seen.join(known, ["batch_id", "file_path"], "left_anti"))
+        ids = fresh.select("batch_id").distinct()
+        known = checkpointed(known.join(small_side(ids), "batch_id", "left_semi"))
+        # One folder for each file of the batches at most.
+        folders = [r[0] for r in fresh.unionByName(known).select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct().collect()]
         if not folders:
-            return batch.select(*RAW_COLUMNS)
-        landed = self.spark.read.schema(RAW_READINGS).parquet(*folders).select(*RAW_COLUMNS)
-        return landed.join(small_side(ids), "batch_id", "left_semi").select(*RAW_COLUMNS)
+            return batch.select(*RAW_COLUMNS, "file_path", F.lit(False).alias("decided")).limit(0)
+        landed = self.spark.read.schema(RAW_READINGS).parquet(*folders).select(*RAW_COLUMNS, "_metadata.file_path")
+        whole = landed.join(small_side(ids), "batch_id", "left_semi")
+        covered = small_side(known.withColumn("known", F.lit(True)))
+        return (whole.join(covered, ["batch_id", "file_path"], "left")
+                .select(*RAW_COLUMNS, "file_path", F.coalesce("known", F.lit(False)).alias("decided")))
 
     def apply(self, rows: DataFrame, epoch_id: int) -> None:
         now = self.clock()
         outcomes = loading.batch_outcomes(rows, self.cities)
         cause = (F.when(F.col("unknown_rows") > 0, F.lit("unknown station"))
                  .when(F.col("unstorable_rows") > 0, F.lit("value cannot be stored")))
+        files = rows.groupBy("batch_id").agg(F.collect_set("file_path").alias("files"))
+        loaded = (self.earlier_outcomes(epoch_id).where("outcome = 'success'").select("batch_id").distinct()
+                  .withColumn("loaded", F.lit("; rows loaded before stay stored")))
+        cause = F.concat(cause, F.coalesce("loaded", F.lit("")))
+        outcomes = outcomes.join(files, "batch_id").join(loaded, "batch_id", "left")
         record = outcomes.select(
             F.lit(epoch_id).cast("long").alias("epoch_id"), "batch_id", "landed_at", "outcome",
             F.when(F.col("outcome") == "success", F.col("valid_rows")).alias("rows_loaded"),
             (F.col("raw_rows") - F.col("valid_rows")).alias("rows_rejected"),
-            cause.alias("error_message"), F.lit(now).cast("timestamp").alias("recorded_at"))
+            cause.alias("error_message"), F.lit(now).cast("timestamp").alias("recorded_at"), "files")
         # Outcomes first (one row per landed batch): the merge reads the
         # successful batch ids back instead of recomputing them.
         (record.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -115,7 +134,7 @@ class BatchApplier:
         winners = flat.join(ids, "city_name", "inner").select(
             "city_id", *loading.conformed_columns(), F.col("ingest_seq").alias("source_seq"))
         self.store.merge(winners, loaded_at=now)
-        rejected = rows.where(~rules.is_valid()).select(
+        rejected = rows.where(~rules.is_valid() & ~F.col("decided")).select(
             F.lit(epoch_id).cast("long").alias("epoch_id"), F.struct(*RAW_COLUMNS).alias("record"),
             rules.reason().alias("reason"))
         (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

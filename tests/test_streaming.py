@@ -91,6 +91,24 @@ def test_batch_in_several_files_is_decided_whole(spark, scratch, files):
         (10, "success"), (11, "success"), (12, "failed"), (13, "success")]
 
 
+def test_files_that_arrive_after_their_batch_was_decided_are_applied(spark, scratch):
+    store = ReadingsStore(spark, f"{scratch}/store")
+    store.create(readings(spark))
+    for part, held in enumerate((FEED[1::2], FEED[::2])):
+        land(spark, f"{scratch}/landing/part={part}", held)
+        run(spark, scratch, store).awaitTermination()
+    assert sorted(store.read().collect()) == expected(spark)
+    log = incremental.batch_outcome_log(spark, f"{scratch}/outcomes")
+    assert {r.batch_id: (r.outcome, r.rows_loaded, r.rows_rejected) for r in log.collect()} == {
+        10: ("success", 2, 0), 11: ("success", 3, 0), 12: ("failed", None, 0), 13: ("success", 1, 1)}
+    kept = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert [r.record.ingest_seq for r in kept] == [7]
+    land(spark, f"{scratch}/landing/part=2", [(9, 10, L, "penang", "2026-07-01", 30.0, 20.0, 25.0, 0.0)])
+    run(spark, scratch, store).awaitTermination()
+    late = incremental.batch_outcome_log(spark, f"{scratch}/outcomes").where("batch_id = 10").first()
+    assert (late.outcome, late.error_message) == ("failed", "unknown station; rows loaded before stay stored")
+
+
 def test_restart_after_crash_between_write_and_commit(spark, scratch):
     store = ReadingsStore(spark, f"{scratch}/store")
     store.create(readings(spark))
