@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hujan.llm import html_text, language, mixing, near_duplicates, packing, repeats, toxicity, vector_search
+from hujan.llm import (common_lines, hard_negatives, html_text, language, mixing, near_duplicates, packing, repeats, spelling,
+                       toxicity, vector_search)
 from hujan.llm.storage import bounded, stored
 
 
@@ -77,3 +78,22 @@ def unrepeated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur again."""
     docs = _read(spark, base_dir, "documents").select("doc_id", "text")
     return repeats.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; the labels of every seventh are shifted by one."""
+    vectors = _read(spark, base_dir, "embeddings")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = vectors.withColumn("label", shifted)
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def word_forms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every frequent word with the far commoner word that it may be a misspelling of."""
+    return spelling.spelling_forms(_read(spark, base_dir, "documents"))
+
+
+def uncommon_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents share."""
+    left = common_lines.without_common_lines(_read(spark, base_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
