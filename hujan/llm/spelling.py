@@ -3,9 +3,9 @@
 1. Words are counted over all texts, first within each task, then across them.
 2. A word is seen as a set of letters (the second "e" is another element than
    the first). One inserted, deleted or replaced letter changes at most two
-   elements. The elements are dealt into ``PARTS`` parts of ``CUTS`` cuts each:
-   two changes leave some part with one changed cut at most, so near words
-   agree there in all cuts but one. Every choice of cuts gives a signature.
+   elements. The elements are partitioned into ``CUTS`` cuts, of which two
+   changes spoil two at most, so near words agree in all the others. Every
+   choice of that many cuts gives a signature.
 3. A single edit also leaves the first three or the last three letters as they
    are. Signatures are joined together with these letters, which keeps groups
    small, and the edit distance decides each pair.
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from hujan.llm.storage import stored
 
-PARTS, CUTS = 2, 4
+CUTS, CHANGES = 5, 2
 # Distinct words that a task counts before it passes them on.
 HELD = 200_000
 _RUN = re.compile("[a-zÀ-ÿ]+")
@@ -37,19 +37,18 @@ def _number(*of: object) -> int:
     return int.from_bytes(hashlib.blake2b(repr(of).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
 
 
-_CHOICES = [([part * CUTS + cut for cut in kept], _number(part, kept))
-            for part in range(PARTS) for kept in combinations(range(CUTS), CUTS - 1)]
+_CHOICES = [(kept, _number(kept)) for kept in combinations(range(CUTS), CUTS - CHANGES)]
 
 
 def signatures(word: str) -> list[int]:
-    """Signatures of which words at most two letter changes apart share one or more."""
-    sums, seen = [0] * (PARTS * CUTS), Counter()
+    """Signatures of which words whose letter sets differ in two elements at most share one or more."""
+    sums, seen = [0] * CUTS, Counter()
     for letter in word:
         seen[letter] += 1
         element = (letter, seen[letter])
         if element not in _elements:
             value = _number("element", *element)
-            _elements[element] = (value % (PARTS * CUTS), value)
+            _elements[element] = (value % CUTS, value)
         place, value = _elements[element]
         sums[place] += value
     out = []
