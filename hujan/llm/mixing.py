@@ -109,8 +109,8 @@ def repeated(docs: DataFrame, key: str, text: str, source: str, seed: int = 1) -
     sized = checkpointed(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size")))
     taken = (allot(sized, "key", seed).groupBy("key", "source", "size")
              .agg(F.round(F.max("epochs")).cast("int").alias("times")).where("times > 0").alias("t"))
-    match = (F.col(f"d.`{key}`").eqNullSafe(F.col("t.key")) & F.col(f"d.`{source}`").eqNullSafe(F.col("t.source"))
-             & (word_count(F.col(f"d.`{text}`")) == F.col("t.size")))
-    rows = docs.alias("d").join(taken, match)
-    return (rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("t.times"))))
-            .select(*[F.col(f"d.`{c}`") for c in docs.columns]))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(key).alias("key"),
+                       F.col(source).alias("source"), word_count(text).alias("size")).alias("d")
+    match = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ["key", "source", "size"]]
+    return rows.join(taken, match[0] & match[1] & match[2]).select(
+        "document", F.explode(F.sequence(F.lit(1), F.col("times")))).select("document.*")

@@ -6,8 +6,10 @@
    with those that share most bands with the same leader (a node's lowest
    bucket mate), which joins most copies of a text at small cost.
 3. A second pass compares, in every bucket that still holds several groups, the
-   nodes of different groups. Large buckets are cut into blocks, and each pair
-   of blocks is a task's work of its own, so no bucket must fit into one task.
+   nodes of different groups. Large buckets are cut into blocks of bounded number
+   and size, and each pair of blocks is a task's work of its own, so no bucket
+   must fit into one task. Sets travel in pieces, so that long texts don't swell
+   the batches that a task reads.
 4. A pair is compared signature batch by signature batch. It is given up once
    the posterior chance that its similarity reaches the threshold is below
    ``MISS``. What survives is decided by the full shingle sets.
@@ -28,13 +30,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from hujan.llm.shingles import MinHash, mix, shingle_sets
-from hujan.llm.storage import stored
+from hujan.llm.storage import join_counted, stored
 from hujan.plans.lineage import checkpointed
 
 BANDS, ROWS = 28, 5
 BATCHES = 5
 MISS = 1e-9
+# Nodes and shingles of a block, and shingles of a piece.
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 20
+PIECE = 512
 
 
 def _band_keys(signature: np.ndarray) -> np.ndarray:
@@ -66,10 +71,13 @@ def fewest_matches(percent: int, batches: int = BATCHES, miss: float = MISS) ->
 def _links(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     """Links that join the groups of a tile: verified pairs, one for each two groups at most.
 
-    ``frame`` has node, label, side and shingles; in a tile of two blocks only
-    pairs across the blocks are compared.
+    ``frame`` has node, label, side, piece and shingles, with the pieces of a
+    node in order; in a tile of two blocks only pairs across the blocks are compared.
     """
-    sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
+    starts = np.flatnonzero(frame["piece"].to_numpy() == 0)
+    pieces = frame["shingles"].tolist()
+    sets = [np.frombuffer(b"".join(pieces[a:b]), np.uint64) for a, b in zip(starts, [*starts[1:], len(pieces)])]
+    frame = frame.iloc[starts]
     sizes = np.array([len(s) for s in sets])
     hasher = MinHash(BANDS * ROWS)
     signatures = np.array([hasher.signature(s) for s in sets])
@@ -103,11 +111,14 @@ def _links(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
 
 def _compare(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links within each group of nodes; ``groups`` has group, node and label."""
-    sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    groups = groups.join(sets.where("piece = 0").select("node", "size"), "node")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    sizes = groups.groupBy("group").agg(blocks.alias("blocks"))
     dealt = groups.join(sizes, "group").withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "group", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"), "side", "node", "label")
-    tiles = (dealt.join(sets, "node").repartition("group", "a", "b").sortWithinPartitions("group", "a", "b", "node"))
+    tiles = (dealt.join(sets.drop("size"), "node").repartition("group", "a", "b")
+             .sortWithinPartitions("group", "a", "b", "node", "piece"))
 
     def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         at, held = None, []
@@ -191,12 +202,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
               .agg(F.min(F.struct("key", "text_hash")).alias("d")).select("node", "d.*"))
 
     def full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["node", "size", "piece", "shingles"]
         for frame in frames:
-            yield pd.DataFrame({"node": frame["node"], "shingles": [s.tobytes() for s in shingle_sets(frame["text"], words)]})
+            out = []
+            for node, held in zip(frame["node"], shingle_sets(frame["text"], words)):
+                out += [(node, len(held), i, held[i:i + PIECE].tobytes()) for i in range(0, len(held), PIECE)]
+                if len(out) >= 2000:
+                    yield pd.DataFrame(out, columns=names)
+                    out = []
+            yield pd.DataFrame(out, columns=names)
 
     texts = source.alias("s").join(chosen.alias("c"), F.col("s.key").eqNullSafe(F.col("c.key"))
                                    & (F.col("s.text_hash") == F.col("c.text_hash"))).select("c.node", "s.text")
-    sets = stored(texts.mapInPandas(full_sets, "node long, shingles binary").dropDuplicates(["node"]))
+    # Repeated rows have equal texts, so one of them does.
+    sets = stored(texts.dropDuplicates(["node"]).mapInPandas(full_sets, "node long, size long, piece int, shingles binary"))
 
     # First pass: each node with its most frequent leader.
     shared = members.groupBy("node", "leader").agg(F.count(F.lit(1)).alias("times")).where("node != leader")
@@ -212,12 +231,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     second = _compare(labelled.join(mixed.select("group"), "group"), sets, percent)
     groups = components(first.unionByName(second))
 
-    grouped = rows.drop("bands").join(groups, "node", "left").withColumn("node_group", F.coalesce("label", "node"))
-    least = grouped.where("node_group is not null").groupBy("node_group").agg(F.min("key").alias("least"))
-    out = grouped.join(least, "node_group", "left")
-    component = F.when(F.col("node_group").isNull(), F.col("key")).otherwise(F.col("least"))
-    return out.select(F.col("key").alias(key), "text_hash", "n_shingles", component.alias("component_id"),
-                      F.col("key").eqNullSafe(component).alias("kept"), "node_group")
+    # Least keys by node, then by group; large groups and much copied texts are sent around, not shuffled.
+    rows = rows.drop("bands")
+    named = (rows.where("node is not null").groupBy("node").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
+             .join(groups, "node", "left").select("node", "first", "copies", F.coalesce("label", "node").alias("node_group")))
+    named = stored(named)
+    least = stored(named.groupBy("node_group").agg(F.min("first").alias("least"), F.count(F.lit(1)).alias("rows")))
+    answers = stored(join_counted(named, least, "node_group")
+                     .select("node", "node_group", "least", F.col("copies").alias("rows")))
+    alone = rows.where("node is null").select("*", F.lit(None).cast("long").alias("node_group"), F.col("key").alias("least"))
+    out = join_counted(rows.where("node is not null"), answers, "node").unionByName(alone)
+    return out.select(F.col("key").alias(key), "text_hash", "n_shingles", F.col("least").alias("component_id"),
+                      F.col("key").eqNullSafe(F.col("least")).alias("kept"), "node_group")
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -225,8 +250,8 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     found = near_duplicates(docs, key, text, words, percent).where("kept")
     alone = F.coalesce("node_group", F.xxhash64(key, "text_hash"))
     kept = found.groupBy(alone.alias("g")).agg(F.min(F.struct(F.col(key).alias("k"), F.col("text_hash").alias("h"))).alias("d"))
-    rows = docs.alias("a").join(kept.select("d.*").alias("b"), F.col(f"a.`{key}`").eqNullSafe(F.col("b.k"))
-                                & (F.xxhash64(F.col(f"a.`{text}`")) == F.col("b.h")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(key).alias("key"),
+                       F.xxhash64(text).alias("text_hash"))
+    rows = rows.join(kept.select("d.*"), F.col("key").eqNullSafe(F.col("k")) & (F.col("text_hash") == F.col("h")))
     # Repeated rows of a kept document.
-    return (rows.withColumn("__k", F.col("b.k")).withColumn("__h", F.col("b.h")).dropDuplicates(["__k", "__h"])
-            .select(*[F.col(f"a.`{c}`") for c in docs.columns]))
+    return rows.dropDuplicates(["key", "text_hash"]).select("document.*")

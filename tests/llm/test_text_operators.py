@@ -63,6 +63,28 @@ def test_one_document_of_each_group_stays(spark, odd_texts):
     assert left.columns == docs.columns and left.count() == kept
 
 
+def test_near_duplicates_among_very_long_texts(spark, monkeypatch):
+    """Sets of several pieces, and a bucket that its size alone cuts into blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 10_000)
+    r = random.Random(8)
+    long = [str(r.randrange(10**6)) for _ in range(4000)]
+    texts = []
+    for i in range(12):
+        changed = list(long)
+        for at in r.sample(range(4000), 20 * i):
+            changed[at] = "changed"
+        texts.append(" ".join(changed))
+    texts += ["w " * 700_000, " ".join(map(str, range(180_000))), " ".join(map(str, range(180_001)))]
+    sets = [set(held.tolist()) for held in shingle_sets(texts, 5)]
+    group = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    found = near_duplicates.near_duplicates(rows(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group)) and len(set(group)) < len(group)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(90, 110)] + [(7, 7)]
     found = {r["node"]: r["label"] for r in near_duplicates.components(spark.createDataFrame(edges, "x long, y long")).collect()}
