@@ -30,10 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take long repeated passages out of the texts; documents with nothing left go."""
-    left = repeats.without_repeats(docs, depth=REPEATED_WORDS, unit="words")
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    left = repeats.without_repeats(whole, depth=REPEATED_WORDS, unit="words")
     text = F.when(F.col("n_removed") > 0, F.decode("kept", "UTF-8")).otherwise(F.col("text"))
     left = left.withColumn("text", text).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
