@@ -10,12 +10,13 @@ same tables gives the same answer.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hujan.operators import analysis, audit, history, loading, outcomes, quality, reports, stations
+from hujan.operators import analysis, audit, history, loading, outcomes, quality, reports, revisions, stations
 from hujan.session import new_work_path
-from hujan.sources import archive, tables
+from hujan.sources import archive, fetch, tables
 
 # The network's reference station, charted by default.
 DEFAULT_STATION = "Kenanga Hilir"
@@ -72,8 +73,16 @@ def flag_outliers(spark, base_dir):
     return quality.flag_outliers(tables.raw_readings(spark, base_dir))
 
 
-def warning_log(spark, base_dir):
-    return quality.warning_log(tables.raw_readings(spark, base_dir))
+def warning_log(spark, base_dir, warnings_path: str | None = None):
+    """Append the warning lines to a table and return this run's lines from it.
+
+    Each run has a folder of its own in the table, below the shared folder
+    (``spark.checkpoint.dir``) unless another path is given.
+    """
+    lines = quality.warning_log(tables.raw_readings(spark, base_dir))
+    run = f"{warnings_path or new_work_path(spark, 'warnings')}/run={uuid.uuid4().hex}"
+    lines.write.parquet(run)
+    return spark.read.schema(lines.schema).parquet(run)
 
 
 def reject_reason_counts(spark, base_dir):
@@ -242,6 +251,10 @@ def top_moving_avg_pivot(spark, base_dir, top: int = TOP_STATIONS):
     return reports.moving_avg_pivot(readings, cities, reports.longest_histories(readings, cities, top))
 
 
+def year_over_year(spark, base_dir):
+    return analysis.year_over_year(*_rc(spark, base_dir))
+
+
 def monthly_climate(spark, base_dir):
     return analysis.monthly_climate(*_rc(spark, base_dir))
 
@@ -297,8 +310,16 @@ def stuck_runs(spark, base_dir, now: dt.datetime = DEFAULT_NOW, hours: int = STU
     return audit.stuck_runs(tables.run_log(spark, base_dir), now, hours)
 
 
+def load_outages(spark, base_dir):
+    return audit.load_outages(tables.run_log(spark, base_dir))
+
+
 # Archive payloads
 
+def archive_settling(spark, base_dir):
+    return archive.archive_settling(tables.archive_responses(spark, base_dir))
+
+
 def payload_to_rows(spark, base_dir):
     return archive.payload_to_rows(tables.archive_responses(spark, base_dir))
 
@@ -321,3 +342,23 @@ def daily_load_audit(spark, base_dir):
 def upsert_effects(spark, base_dir):
     return outcomes.upsert_effects(tables.raw_readings(spark, base_dir), tables.cities(spark, base_dir),
                                    tables.readings(spark, base_dir))
+
+
+def reading_revisions(spark, base_dir):
+    return revisions.feed_versions(tables.raw_readings(spark, base_dir), tables.cities(spark, base_dir))
+
+
+def station_list_check(spark, base_dir):
+    return stations.station_list_check(tables.city_list(spark, base_dir), tables.cities(spark, base_dir))
+
+
+def archive_source(spark, base_dir, day: str | None = None):
+    """One request for each listed station and one day, answered from the saved responses.
+
+    The day is the latest one that a daily run asked for, unless given. With a
+    network, ``hujan.sources.fetch.fetch_archive`` sends the same requests.
+    """
+    saved = tables.archive_responses(spark, base_dir)
+    day = day or saved.where("start_date = end_date").agg(F.max("start_date")).first()[0]
+    requests = stations.request_plan(tables.city_list(spark, base_dir), day, day)
+    return fetch.replay_archive(requests, saved, fetch_id=0)

@@ -195,3 +195,45 @@ def monthly_climate(readings: DataFrame, cities: DataFrame) -> DataFrame:
         F.sum("rainfall_mm").cast(DecimalType(17, 1)).alias("total_rainfall_mm"),
         F.count_if(F.col("rainfall_mm") > 0).alias("rainy_days"))
     return agg.drop("city_id")
+
+
+def year_over_year(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per station and month: how mean temperature and rainfall changed from the same days a year earlier.
+
+    Only days with a reading in both years count, so gaps in either year don't
+    distort the change. 29 February has no counterpart.
+    """
+    named = _named(readings.select("city_id", "reading_date", "temp_mean_c", "rainfall_mm"), cities)
+    leap_day = (F.month("reading_date") == 2) & (F.day("reading_date") == 29)
+    earlier = readings.where(~leap_day).select(
+        "city_id", F.add_months("reading_date", 12).alias("reading_date"),
+        F.col("temp_mean_c").alias("temp_before"), F.col("rainfall_mm").alias("rain_before"))
+    pairs = named.join(earlier, ["city_id", "reading_date"]).select(
+        "city_id", "city_name", F.trunc("reading_date", "month").alias("month"),
+        (F.col("temp_mean_c") - F.col("temp_before")).alias("temp"), (F.col("rainfall_mm") - F.col("rain_before")).alias("rain"))
+    return pairs.groupBy("city_id", "city_name", "month").agg(
+        F.count("temp").alias("temp_days"),
+        F.round(F.sum("temp") / F.count("temp"), 1).cast(DecimalType(6, 1)).alias("temp_change_c"),
+        F.count("rain").alias("rain_days"), F.sum("rain").cast(DecimalType(17, 1)).alias("rainfall_change_mm"))
+
+
+def station_report(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """One row per station with readings: latest temperature trend, rainfall total and rank, and records.
+
+    The moving average and the change count readings, not days, back from the
+    station's last one. Everything but the rank comes from one shuffle by station.
+    """
+    named = _named(readings.select("city_id", "reading_date", "temp_max_c", "temp_mean_c", "rainfall_mm"), cities)
+    back = F.row_number().over(Window.partitionBy("city_id", "city_name").orderBy(F.col("reading_date").desc()))
+    recent = F.when(F.col("back") <= MOVING_AVG_ROWS, F.col("temp_mean_c"))
+    last = [F.max(F.when(F.col("back") == n, F.col("temp_mean_c"))) for n in (1, 2)]
+    found = named.withColumn("back", back).groupBy("city_id", "city_name").agg(
+        F.max("reading_date").alias("last_date"),
+        F.round(F.sum(recent) / F.count(recent), 1).cast(DecimalType(5, 1)).alias("temp_7day_avg_c"),
+        (last[0] - last[1]).cast(DecimalType(6, 1)).alias("temp_change_c"),
+        F.sum("rainfall_mm").cast(DecimalType(17, 1)).alias("total_rainfall_mm"),
+        _extreme("temp_max_c").alias("hot"), _extreme("rainfall_mm").alias("wet"))
+    return rank_desc_nulls_first(found, "total_rainfall_mm", "rainfall_rank").select(
+        "city_id", "city_name", "last_date", "temp_7day_avg_c", "temp_change_c", "total_rainfall_mm", "rainfall_rank",
+        F.col("hot.v").cast(TEMP).alias("hottest_temp_c"), F.date_from_unix_date(-F.col("hot.d")).alias("hottest_date"),
+        F.col("wet.v").cast(RAIN).alias("wettest_day_mm"), F.date_from_unix_date(-F.col("wet.d")).alias("wettest_date"))

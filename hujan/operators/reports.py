@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DecimalType
 
@@ -44,9 +46,23 @@ def moving_avg_pivot(readings: DataFrame, cities: DataFrame, city_names: list[st
     """Wide moving-average chart data: a row per ISO day, a column per listed station.
 
     The station list is passed in (sorted, bounded) so the output schema is
-    stable and Spark needs no extra job to discover pivot values.
+    stable and Spark needs no extra job to discover pivot values. Columns are
+    named like their stations; as column names ignore case, stations that differ
+    only by case also carry their id, as in ``Kota Batu (17)``.
     """
     names = sorted(city_names)
     mov = analysis.moving_avg_temp(readings, cities).where(F.col("city_name").isin(names))
-    return (mov.groupBy(F.date_format("reading_date", "yyyy-MM-dd").alias("reading_date"))
+    wide = (mov.groupBy(F.date_format("reading_date", "yyyy-MM-dd").alias("reading_date"))
             .pivot("city_name", names).agg(F.first("temp_7day_avg_c")))
+    return wide.toDF("reading_date", *column_names(cities, names))
+
+
+def column_names(cities: DataFrame, names: list[str]) -> list[str]:
+    """A column name for each station name, unique whatever the case of letters."""
+    same = Counter(name.lower() for name in ["reading_date", *names])
+    clashing = [name for name in names if same[name.lower()] > 1]
+    if not clashing:
+        return names
+    ids = {r["city_name"]: r["city_id"] for r in
+           cities.where(F.col("city_name").isin(clashing)).select("city_name", "city_id").collect()}
+    return [f"{name} ({ids[name]})" if name in ids else name for name in names]

@@ -152,3 +152,18 @@ __all__ = [
     "resolve_city_id", "unknown_city_names", "request_plan", "new_city_candidates",
     "sync_city_dimension", "orphan_readings", "check_constraints", "check_cities", "check_readings",
 ]
+
+
+def station_list_check(city_list: DataFrame, cities: DataFrame) -> DataFrame:
+    """Every station name on which the configured list and the stations table differ, with the entries to correct.
+
+    Listed coordinates are compared after rounding to the stored six decimals.
+    """
+    stored = cities.select("city_name", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.lit(True).alias("known"))
+    apart = ~(F.col("latitude").try_cast(COORD).eqNullSafe(F.col("lat")) & F.col("longitude").try_cast(COORD).eqNullSafe(F.col("lon")))
+    problem = F.when(F.col("known").isNull(), "not stored").when(apart, "coordinates differ")
+    listed = (city_list.join(small_side(stored), "city_name", "left").withColumn("problem", problem).where("problem is not null")
+              .groupBy("city_name", "problem").agg(F.sort_array(F.collect_list("entry_no")).alias("entry_nos")))
+    unlisted = cities.select("city_name").join(city_list.select("city_name"), "city_name", "left_anti")
+    return listed.unionByName(unlisted.select(
+        "city_name", F.lit("not listed").alias("problem"), F.expr("cast(array() as array<bigint>)").alias("entry_nos")))

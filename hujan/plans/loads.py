@@ -6,8 +6,8 @@ All loads share the same rules:
   quarantine table and never displace valid rows;
 * the batch is checked before any write: every valid row must name a stored
   station exactly and be storable (a calendar day, measures that fit the
-  stored precision after rounding). One bad row fails the whole batch and
-  nothing is written, neither readings nor quarantine nor warnings;
+  stored precision after rounding). One bad row fails the whole batch and no
+  reading is written; its rejected rows and warnings are still kept;
 * per station day the latest valid row wins (archive order: response, then
   position; raw feed order: ``ingest_seq``);
 * the winners are merged into the month-partitioned store.
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from hujan import session as S
 from hujan.functions import rules
 from hujan.functions.dates import period, today_at_offset
-from hujan.operators import loading
+from hujan.operators import analysis, loading, outcomes, quality
 from hujan.plans.runlog import RunLog
 from hujan.plans.sizing import dimension_join, small_side
 from hujan.plans.storage import ReadingsStore
@@ -235,3 +235,28 @@ def upsert_batch(spark: SparkSession, store: ReadingsStore, raw: DataFrame, citi
                          f"batch-{batch_id}", now)
     finally:
         S.delete_path(spark, path)
+
+
+def load_feed(spark: SparkSession, store: ReadingsStore, raw: DataFrame, cities: DataFrame,
+              outcomes_path: str, quarantine_path: str, now: dt.datetime | None = None) -> int:
+    """Apply the whole landed feed in one merge; returns the number of months rewritten.
+
+    The store ends as the incremental load would leave it, batch after batch.
+    Each batch's outcome and the rejected rows are written to new folders.
+    """
+    decided = loading.batch_outcomes(raw, cities)
+    cause = F.coalesce(*[F.when(F.col(c) > 0, F.format_string(f"{text} (%d)", c)) for c, text in
+                         [("unknown_rows", "unknown station"), ("unstorable_rows", "value cannot be stored")]])
+    decided.select("batch_id", "landed_at", "outcome", F.when(cause.isNull(), F.col("valid_rows")).alias("rows_loaded"),
+                   (F.col("raw_rows") - F.col("valid_rows")).alias("rows_rejected"),
+                   cause.alias("error_message")).write.parquet(outcomes_path)
+    quality.rejected_readings(raw).write.parquet(quarantine_path)
+    loaded = spark.read.parquet(outcomes_path).where("outcome = 'success'").select("batch_id")
+    return store.merge(outcomes.feed_writes(raw, cities, loaded), loaded_at=now)
+
+
+def station_report(spark: SparkSession, store: ReadingsStore, raw: DataFrame, cities: DataFrame,
+                   outcomes_path: str, quarantine_path: str, now: dt.datetime | None = None) -> DataFrame:
+    """Load the landed feed, then report every station's latest trend, rainfall rank and records."""
+    load_feed(spark, store, raw, cities, outcomes_path, quarantine_path, now)
+    return analysis.station_report(store.read(), cities)

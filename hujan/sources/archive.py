@@ -15,26 +15,33 @@ elements are ignored, empty arrays give no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import StructField, StructType
 
-from hujan.functions.dates import strict_iso_date
+from hujan.functions.dates import local_day, strict_iso_date
 from hujan.schemas import CORRUPT_FIELD, DAILY_FIELDS, MEASURE_SOURCES, MEASURES, PAYLOAD
 
 PROBLEMS = ["http_error", "invalid_json", "missing_daily", "missing_array", "short_array"]
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``p``: the body parsed against the declared payload schema.
+    """Add ``p``: the daily arrays of the body, and the body itself where it is no JSON object.
 
-    The body is parsed as the member of an object of its own, so text after its
-    end makes it invalid instead of being passed over.
+    Spark's parser stops at the end of the first value and passes over text after
+    it. The body is therefore parsed both as a member of an object and as the
+    only element of an array: no text after its end fits into both. A value of
+    the wrong type (``"daily": []``, a text for an array) counts as absent.
     """
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
             "allowNonNumericNumbers": "true"}
     whole = StructType([StructField("b", StructType([PAYLOAD["daily"]])), PAYLOAD[CORRUPT_FIELD]])
-    parsed = responses.withColumn("__w", F.from_json(F.concat(F.lit('{"b":'), "body", F.lit("}")), whole, opts))
-    broken = F.when(F.col("__w.b").isNull(), F.col("body")).otherwise(F.col(f"__w.{CORRUPT_FIELD}"))
+    member = F.concat(F.lit('{"b":'), "body", F.lit("}"))
+    parsed = responses.withColumn("__w", F.from_json(member, whole, opts))
+    # Only bodies that the typed parse complains about are parsed again without types.
+    read = F.col(f"__w.{CORRUPT_FIELD}").isNull() | F.from_json(member, "b string", opts)["b"].isNotNull()
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", opts)
+    good = read & (F.size(alone) == 1) & F.ltrim(F.col("body"), F.lit(" \t\r\n")).startswith("{")
+    broken = F.when(~F.coalesce(good, F.lit(False)), F.col("body"))
     return parsed.withColumn("p", F.when(F.col("body").isNotNull(), F.struct(
         F.col("__w.b.daily").alias("daily"), broken.alias(CORRUPT_FIELD)))).drop("__w")
 
@@ -71,16 +78,16 @@ def payload_quarantine(responses: DataFrame) -> DataFrame:
         "response_id", "fetch_id", "city_name", "problem")
 
 
-def rows_of(parsed: DataFrame) -> DataFrame:
-    """One raw reading per ``time`` element of well-formed parsed responses."""
+def rows_of(parsed: DataFrame, *others: str) -> DataFrame:
+    """One raw reading per ``time`` element of well-formed parsed responses, with ``others`` of their columns."""
     good = parsed.where(F.col("problem").isNull())
-    exploded = good.select("response_id", "fetch_id", "city_name", "p",
+    exploded = good.select("response_id", "fetch_id", "city_name", "p", *others,
                            F.posexplode(F.col("p.daily.time")).alias("position", "reading_date"))
     return exploded.select(
         "response_id", "fetch_id", F.col("position").cast("int").alias("position"),
         "city_name", "reading_date",
         *[F.get(F.col(f"p.daily.{MEASURE_SOURCES[m]}"), F.col("position")).alias(m)
-          for m in MEASURES])
+          for m in MEASURES], *others)
 
 
 def payload_to_rows(responses: DataFrame) -> DataFrame:
@@ -117,3 +124,26 @@ def combine_batches(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def archive_settling(responses: DataFrame) -> DataFrame:
+    """By a day's age when it was fetched: answers, incomplete ones, and how many were asked again and had changed.
+
+    Answers for the same station and day are ordered by request time; the last one
+    is final. Missing values (null or NaN) equal each other. A day is asked for at
+    most once per fetch, which bounds the windows.
+    """
+    rows = rows_of(classified(responses), "requested_at").select(
+        "response_id", "position", "city_name", "requested_at", strict_iso_date(F.col("reading_date")).alias("day"),
+        F.struct(*[F.when(~F.isnan(m), F.col(m)).alias(m) for m in MEASURES]).alias("answer")).where("day is not null")
+    answers = rows.groupBy("response_id", "city_name", "requested_at", "day").agg(F.max_by("answer", "position").alias("answer"))
+    same_day = Window.partitionBy("city_name", "day").orderBy("requested_at", "response_id")
+    final = F.last("answer").over(same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    seen = answers.select(
+        F.datediff(local_day(F.col("requested_at")), "day").alias("age_days"), "answer", final.alias("final"),
+        F.lead("response_id").over(same_day).isNotNull().alias("rechecked"))
+    incomplete = F.expr(" or ".join(f"answer.{m} is null" for m in MEASURES))
+    return seen.groupBy("age_days").agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if(incomplete).alias("incomplete"),
+        F.count_if("rechecked").alias("rechecked"),
+        F.count_if(F.col("rechecked") & ~F.col("answer").eqNullSafe(F.col("final"))).alias("revised"))

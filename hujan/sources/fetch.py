@@ -80,6 +80,24 @@ def fetch_archive(requests: DataFrame, transport: Transport, fetch_id: int,
     return checkpointed(spread.mapInPandas(_fetch_partition(transport, fetch_id), ARCHIVE_RESPONSES))
 
 
+def replay_archive(requests: DataFrame, saved: DataFrame, fetch_id: int) -> DataFrame:
+    """Answer planned requests from saved responses instead of the network, as rows like ``fetch_archive``'s.
+
+    A request gets the latest saved response for its coordinates and day range.
+    One that was never saved fails like a request to an unknown address, with
+    status 404, so that a load of the fetch can't pass over it.
+    """
+    place = ["latitude", "longitude", "start_date", "end_date"]
+    latest = saved.groupBy(*place).agg(
+        F.max_by(F.struct("requested_at", "status_code", "body"), F.struct("requested_at", "response_id")).alias("answer"))
+    unsaved = F.col("answer").isNull()
+    return requests.join(latest, place, "left").select(
+        (F.lit(fetch_id << 32) + F.col("entry_no")).alias("response_id"), F.lit(fetch_id).cast("long").alias("fetch_id"),
+        "city_name", *place, "timezone", F.coalesce("answer.requested_at", F.current_timestamp()).alias("requested_at"),
+        F.when(unsaved, F.lit(404)).otherwise(F.col("answer.status_code")).alias("status_code"),
+        F.when(unsaved, F.lit('{"error": true, "reason": "not saved"}')).otherwise(F.col("answer.body")).alias("body"))
+
+
 def replay_transport(bodies: dict) -> Transport:
     """A transport answering from saved bodies keyed by (latitude, longitude, start_date, end_date)."""
     def answer(params: dict) -> tuple:

@@ -66,12 +66,17 @@ CASES = {
     "monthly_climate": (jobs.monthly_climate, {}),
     "dry_spells": (jobs.dry_spells, {}),
     "upsert_effects": (jobs.upsert_effects, {}),
+    "reading_revisions": (jobs.reading_revisions, {}),
+    "load_outages": (jobs.load_outages, {}),
+    "year_over_year": (jobs.year_over_year, {}),
+    "station_list_check": (jobs.station_list_check, {}),
 }
 
 SOURCE_CASES = {
     "payload_to_rows": jobs.payload_to_rows,
     "payload_quarantine": jobs.payload_quarantine,
     "fetch_outcomes": jobs.fetch_outcomes,
+    "archive_settling": jobs.archive_settling,
 }
 
 
@@ -120,7 +125,9 @@ def test_split_gives_every_reading_once(spark, folder):
 
 def test_moving_avg_pivot_has_a_column_for_every_station(spark, folder):
     named = jobs.readings_with_city(spark, folder).select("city_name").distinct().count()
-    assert len(jobs.moving_avg_pivot(spark, folder).columns) == named + 1
+    wide = jobs.moving_avg_pivot(spark, folder)
+    assert len(wide.columns) == named + 1
+    assert len({name.lower() for name in wide.columns}) == named + 1
 
 
 def spark_rows_from(rows):

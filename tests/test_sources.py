@@ -42,6 +42,23 @@ def test_text_after_the_body_makes_it_invalid(spark):
     assert bad == {1: "invalid_json", 2: "invalid_json", 3: "invalid_json", 4: "missing_daily", 5: "invalid_json"}
 
 
+def test_bodies_are_classed_by_their_shape(spark):
+    # Damaged on purpose for the test.
+    good = ('{"units": {}, "daily": {"time": ["2026-01-01"], "temperature_2m_max": [30.5], "temperature_2m_min": [NaN], '
+            '"temperature_2m_mean": [null], "precipitation_sum": [0]}}')
+    expected = {
+        good: None, f" \n{good}\n ": None, good.replace("[30.5]", "[30.5, 31.5]"): None,
+        good + "}": "invalid_json", good + ', "x": 1': "invalid_json", good + "]": "invalid_json", f"{good},{good}": "invalid_json",
+        f"[{good}]": "invalid_json", "": "invalid_json", '"text"': "invalid_json", "{daily: {}}": "invalid_json",
+        '{"daily": []}': "missing_daily", '{"daily": null}': "missing_daily", '{"daily": "x"}': "missing_daily",
+        good.replace('["2026-01-01"]', '"2026-01-01"'): "missing_daily", good.replace("[30.5]", "30.5"): "missing_array",
+        good.replace("precipitation_sum", "rain"): "missing_array", good.replace("[30.5]", "[]"): "short_array"}
+    rows = spark.createDataFrame([(i, 1, "Seremban", 200, body) for i, body in enumerate(expected)],
+                                 "response_id long, fetch_id long, city_name string, status_code int, body string")
+    assert [r.problem for r in archive.classified(rows).orderBy("response_id").collect()] == list(expected.values())
+    assert archive.payload_to_rows(rows).count() == 3
+
+
 def test_request_plan_keeps_entries_as_listed(spark):
     listed = spark.createDataFrame([(1, " Seremban", 2.7297, 101.9381), (2, " Seremban", 2.7297, 101.9381)],
                                    CITY_LIST)
