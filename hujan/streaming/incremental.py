@@ -1,28 +1,24 @@
 """Incremental load: apply each newly landed raw batch to the readings store, once.
 
-Landed files are read as a file stream with the declared raw schema. Each
-micro-batch may hold several landed batches; ``foreachBatch`` then
+Batches land with delivery notes (``hujan.streaming.landing``), which are read
+as a stream. A note says that all files of its batches are in place, so each
+batch is decided once, whole, and a micro-batch reads the files of its own
+batches only: the cost of a load follows the size of what is new. ``foreachBatch``
 
-1. reads every landed row of the batches it meets, from the folders of their
-   files, and stages them in the shared folder. A batch in several files is so
-   decided with all files that are there. Its outcome names them: later
-   triggers pass over these files, and decide the batch again, with all its
-   rows, when they meet another one. Landed files must stay where they are,
-   and a folder for each batch (or group of batches) keeps this read small;
+1. reads the noted files with the declared raw schema and checks that they hold
+   as many rows as the notes say;
 2. decides per landed batch whether it loads: a batch fails whole when a
-   valid row names no stored station or cannot be stored. When a file that
-   arrives after its batch was loaded makes it fail, the rows loaded before
-   stay in the store, and the outcome's message says so;
-3. writes rejected rows with their reason and every batch's outcome, keyed by
-   the micro-batch id, with a partition overwrite so a re-run replaces them;
+   valid row names no stored station or cannot be stored;
+3. writes every batch's outcome and the rejected rows with their reason, keyed
+   by the micro-batch id, with a partition overwrite so a re-run replaces them;
 4. merges the latest valid row per station day of the successful batches
    into the store. Rows carry their ``ingest_seq``; the store keeps whichever
    of a stored and an incoming row comes later in the feed, so applying a
    batch twice, or out of order, leaves the same table.
 
-The stream checkpoint records which files were consumed. A micro-batch that
+The stream checkpoint records which notes were consumed. A micro-batch that
 failed between its write and its checkpoint commit is re-run with the same
-files and id, which the steps above make harmless. No watermark is used: a
+notes and id, which the steps above make harmless. No watermark is used: a
 correction for any past day must still be applied.
 """
 
@@ -34,24 +30,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hujan import session as S
 from hujan.functions import rules
 from hujan.operators import loading
 from hujan.plans.lineage import checkpointed
 from hujan.plans.sizing import small_side
 from hujan.plans.storage import ReadingsStore
 from hujan.schemas import MEASURES, RAW_READINGS
-
-RAW_COLUMNS = [f.name for f in RAW_READINGS.fields]
-OUTCOME_KEYS = "batch_id long, epoch_id long, outcome string, files array<string>"
-
-
-def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_READINGS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
-
+from hujan.streaming.landing import RAW_COLUMNS, delivered, notes_stream
 
 class BatchApplier:
     """The ``foreachBatch`` body of the incremental load."""
@@ -68,58 +53,27 @@ class BatchApplier:
         # Called after the store write and before the checkpoint commit.
         self.after_write = after_write
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = self.spark
-        path = S.new_work_path(spark, f"microbatch-{epoch_id}")
-        self.whole_batches(batch, epoch_id).write.parquet(path)
-        try:
-            rows = spark.read.parquet(path)
-            self.apply(rows, epoch_id)
-        finally:
-            S.delete_path(spark, path)
+    def __call__(self, notes: DataFrame, epoch_id: int) -> None:
+        batches, files = delivered(notes)
+        if files:
+            batches = checkpointed(batches)
+            rows = self.spark.read.schema(RAW_READINGS).parquet(*files)
+            self.apply(rows.join(small_side(batches.select("batch_id")), "batch_id", "left_semi"), batches, epoch_id)
         if self.after_write is not None:
             self.after_write(epoch_id)
 
-    def earlier_outcomes(self, epoch_id: int) -> DataFrame:
-        if not S.path_exists(self.spark, self.outcomes_path):
-            return self.spark.createDataFrame([], OUTCOME_KEYS)
-        return self.spark.read.schema(OUTCOME_KEYS).parquet(self.outcomes_path).where(F.col("epoch_id") < epoch_id)
-
-    def whole_batches(self, batch: DataFrame, epoch_id: int) -> DataFrame:
-        """All landed rows of the batches in ``batch`` that have a file no earlier micro-batch has decided.
-
-        ``file_path`` names each row's file, and ``decided`` tells whether an earlier outcome covers it.
-        """
-        known = self.earlier_outcomes(epoch_id).select("batch_id", F.explode("files").alias("file_path")).distinct()
-        seen = checkpointed(batch.select("batch_id", "file_path").distinct())
-        fresh = checkpointed(seen.join(known, ["batch_id", "file_path"], "left_anti"))
-        ids = fresh.select("batch_id").distinct()
-        known = checkpointed(known.join(small_side(ids), "batch_id", "left_semi"))
-        # One folder for each file of the batches at most.
-        folders = [r[0] for r in fresh.unionByName(known).select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct().collect()]
-        if not folders:
-            return batch.select(*RAW_COLUMNS, "file_path", F.lit(False).alias("decided")).limit(0)
-        landed = self.spark.read.schema(RAW_READINGS).parquet(*folders).select(*RAW_COLUMNS, "_metadata.file_path")
-        whole = landed.join(small_side(ids), "batch_id", "left_semi")
-        covered = small_side(known.withColumn("known", F.lit(True)))
-        return (whole.join(covered, ["batch_id", "file_path"], "left")
-                .select(*RAW_COLUMNS, "file_path", F.coalesce("known", F.lit(False)).alias("decided")))
-
-    def apply(self, rows: DataFrame, epoch_id: int) -> None:
+    def apply(self, rows: DataFrame, batches: DataFrame, epoch_id: int) -> None:
         now = self.clock()
-        outcomes = loading.batch_outcomes(rows, self.cities)
         cause = (F.when(F.col("unknown_rows") > 0, F.lit("unknown station"))
                  .when(F.col("unstorable_rows") > 0, F.lit("value cannot be stored")))
-        files = rows.groupBy("batch_id").agg(F.collect_set("file_path").alias("files"))
-        loaded = (self.earlier_outcomes(epoch_id).where("outcome = 'success'").select("batch_id").distinct()
-                  .withColumn("loaded", F.lit("; rows loaded before stay stored")))
-        cause = F.concat(cause, F.coalesce("loaded", F.lit("")))
-        outcomes = outcomes.join(files, "batch_id").join(loaded, "batch_id", "left")
-        record = outcomes.select(
-            F.lit(epoch_id).cast("long").alias("epoch_id"), "batch_id", "landed_at", "outcome",
+        noted = F.coalesce("raw_rows", F.lit(0)) == F.col("rows")
+        short = F.raise_error(F.format_string("batch %d: %d rows landed, %d noted", "batch_id", F.coalesce("raw_rows", F.lit(0)), "rows"))
+        record = batches.join(loading.batch_outcomes(rows, self.cities), "batch_id", "left").select(
+            F.lit(epoch_id).cast("long").alias("epoch_id"), "batch_id", "landed_at",
+            F.when(noted, F.col("outcome")).otherwise(short).alias("outcome"),
             F.when(F.col("outcome") == "success", F.col("valid_rows")).alias("rows_loaded"),
             (F.col("raw_rows") - F.col("valid_rows")).alias("rows_rejected"),
-            cause.alias("error_message"), F.lit(now).cast("timestamp").alias("recorded_at"), "files")
+            cause.alias("error_message"), F.lit(now).cast("timestamp").alias("recorded_at"))
         # Outcomes first (one row per landed batch): the merge reads the
         # successful batch ids back instead of recomputing them.
         (record.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -134,7 +88,7 @@ class BatchApplier:
         winners = flat.join(ids, "city_name", "inner").select(
             "city_id", *loading.conformed_columns(), F.col("ingest_seq").alias("source_seq"))
         self.store.merge(winners, loaded_at=now)
-        rejected = rows.where(~rules.is_valid() & ~F.col("decided")).select(
+        rejected = rows.where(~rules.is_valid()).select(
             F.lit(epoch_id).cast("long").alias("epoch_id"), F.struct(*RAW_COLUMNS).alias("record"),
             rules.reason().alias("reason"))
         (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -144,13 +98,12 @@ class BatchApplier:
 def incremental_load(spark: SparkSession, landing_dir: str, store: ReadingsStore, cities: DataFrame,
                      checkpoint_dir: str, outcomes_path: str, quarantine_path: str,
                      available_now: bool = True, processing_time: str | None = None,
-                     max_files_per_trigger: int | None = None,
+                     max_notes_per_trigger: int | None = None,
                      clock: Callable[[], dt.datetime] | None = None,
                      after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the incremental load stream and return its handle."""
     applier = BatchApplier(spark, store, cities, outcomes_path, quarantine_path, clock, after_write)
-    landed = landed_stream(spark, landing_dir, max_files_per_trigger).select("*", "_metadata.file_path")
-    writer = (landed.writeStream
+    writer = (notes_stream(spark, landing_dir, max_notes_per_trigger).writeStream
               .foreachBatch(applier).option("checkpointLocation", checkpoint_dir))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

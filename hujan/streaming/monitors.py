@@ -11,8 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hujan.functions import rules
 from hujan.operators import audit
-from hujan.schemas import RUN_LOG
-from hujan.streaming.incremental import landed_stream
+from hujan.schemas import RAW_READINGS, RUN_LOG
+
+
+def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(RAW_READINGS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):

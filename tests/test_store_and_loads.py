@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 from decimal import Decimal as D
@@ -16,7 +17,7 @@ from hujan.plans import loads
 from hujan.plans.runlog import RunLog
 from hujan.plans.storage import ConstraintError, ReadingsStore
 from hujan.plans.views import VIEW_NAMES, publish_views
-from hujan.schemas import ARCHIVE_RESPONSES, CITIES, RAW_READINGS, READINGS
+from hujan.schemas import ARCHIVE_RESPONSES, CITIES, MEASURE_TYPES, MEASURES, RAW_READINGS, READINGS
 from hujan.sources import archive
 
 T0 = dt.datetime(2026, 1, 1)
@@ -121,7 +122,7 @@ def test_interrupted_publish_is_finished_by_recover(spark, store):
     rows = store._partition_values(spark.createDataFrame(
         [(1, dt.date(2026, 7, 1), D("40.0"), D("20.0"), D("25.0"), D("0.0"), NOW.replace(tzinfo=None), None)],
         StructType(list(READINGS.fields) + [StructField("source_seq", LongType())])))
-    store._write(rows, f"{staged}/data", 1)
+    store._write(rows, f"{staged}/data")
     with open(os.path.join(staged, "_READY"), "w") as f:
         f.write('[["2026-07"]]')
     assert store.recover() == 1
@@ -252,3 +253,22 @@ def test_bucketed_store_merges_like_a_plain_one(spark, scratch):
     assert sorted(bucketed.read().collect()) == sorted(plain.read().collect())
     expected = outcomes.replayed_readings(raw, cities_df, readings, NOW.replace(tzinfo=None))
     assert bucketed.read().count() == expected.count()
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, scratch):
+    days = [dt.date(2026, 3, 1) + dt.timedelta(days=i) for i in range(31)]
+    rows = spark.range(20000).select(F.col("id").alias("city_id"), F.explode(F.lit(days)).alias("reading_date"),
+                                     *[(F.rand(i) * 90).cast(MEASURE_TYPES[m]).alias(m) for i, m in enumerate(MEASURES)])
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
+    before = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        large = ReadingsStore(spark, f"{scratch}/large")
+        large.create(stored(spark))
+        large.merge(rows)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    files = glob.glob(f"{scratch}/large/data/reading_month=2026-03/*.parquet")
+    assert len(files) > 2 and large.read().count() == 20000 * 31 + 4

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hujan.operators import audit, outcomes, quality
 from hujan.plans.storage import ReadingsStore
 from hujan.schemas import CITIES, RAW_READINGS, READINGS, RUN_LOG
-from hujan.streaming import incremental, monitors
+from hujan.streaming import incremental, landing, monitors
 
 T0 = dt.datetime(2026, 1, 1)
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -49,6 +49,10 @@ def land(spark, folder, rows):
     spark.createDataFrame(rows, RAW_READINGS).coalesce(1).write.mode("append").parquet(folder)
 
 
+def deliver(spark, root, rows):
+    landing.land(spark.createDataFrame(rows, RAW_READINGS), f"{root}/landing")
+
+
 def expected(spark):
     raw = spark.createDataFrame(FEED, RAW_READINGS)
     return sorted(outcomes.replayed_readings(raw, cities(spark), readings(spark), NOW).collect())
@@ -57,7 +61,7 @@ def expected(spark):
 def run(spark, root, store, after_write=None, files=1):
     return incremental.incremental_load(spark, f"{root}/landing", store, cities(spark), f"{root}/ckpt",
                                         f"{root}/outcomes", f"{root}/quarantine",
-                                        max_files_per_trigger=files, clock=lambda: NOW,
+                                        max_notes_per_trigger=files, clock=lambda: NOW,
                                         after_write=after_write)
 
 
@@ -65,7 +69,7 @@ def test_incremental_load_equals_batch_replay(spark, scratch):
     store = ReadingsStore(spark, f"{scratch}/store")
     store.create(readings(spark))
     for batch in (10, 11, 12, 13):
-        land(spark, f"{scratch}/landing", [r for r in FEED if r[1] == batch])
+        deliver(spark, scratch, [r for r in FEED if r[1] == batch])
     run(spark, scratch, store, files=2).awaitTermination()
     got = sorted(store.read().collect())
     assert got == expected(spark)
@@ -78,35 +82,39 @@ def test_incremental_load_equals_batch_replay(spark, scratch):
                                                             13: "success"}
 
 
-@pytest.mark.parametrize("files", [1, 2, 5])
-def test_batch_in_several_files_is_decided_whole(spark, scratch, files):
+def test_a_batch_is_decided_once_with_all_its_files(spark, scratch):
     store = ReadingsStore(spark, f"{scratch}/store")
     store.create(readings(spark))
+    # Every row in a file of its own; nothing is loaded before the notes are there.
+    folder = f"{scratch}/landing/data/by-hand"
     for row in FEED:
-        land(spark, f"{scratch}/landing", [row])
-    run(spark, scratch, store, files=files).awaitTermination()
+        land(spark, folder, [row])
+    found = spark.read.schema(RAW_READINGS).parquet(folder).groupBy("batch_id").agg(
+        F.collect_set("_metadata.file_path").alias("files"), F.count("*").alias("rows"))
+    found.where("batch_id = 10").write.parquet(f"{scratch}/landing/notes")
+    run(spark, scratch, store).awaitTermination()
+    assert store.read().count() == 4
+    found.where("batch_id > 10").write.mode("append").parquet(f"{scratch}/landing/notes")
+    run(spark, scratch, store).awaitTermination()
     assert sorted(store.read().collect()) == expected(spark)
     log = spark.read.parquet(f"{scratch}/outcomes").collect()
-    assert sorted((r.batch_id, r.outcome) for r in log) == [
-        (10, "success"), (11, "success"), (12, "failed"), (13, "success")]
+    assert sorted((r.batch_id, r.outcome, r.rows_loaded, r.rows_rejected) for r in log) == [
+        (10, "success", 2, 0), (11, "success", 3, 0), (12, "failed", None, 0), (13, "success", 1, 1)]
+    kept = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert [r.record.ingest_seq for r in kept] == [7]
 
 
-def test_files_that_arrive_after_their_batch_was_decided_are_applied(spark, scratch):
+def test_a_batch_with_missing_rows_stops_the_load(spark, scratch):
     store = ReadingsStore(spark, f"{scratch}/store")
     store.create(readings(spark))
-    for part, held in enumerate((FEED[1::2], FEED[::2])):
-        land(spark, f"{scratch}/landing/part={part}", held)
+    folder = f"{scratch}/landing/data/by-hand"
+    land(spark, folder, FEED[:1])
+    (spark.read.schema(RAW_READINGS).parquet(folder).groupBy("batch_id")
+     .agg(F.collect_set("_metadata.file_path").alias("files"), F.lit(2).cast("long").alias("rows"))
+     .write.parquet(f"{scratch}/landing/notes"))
+    with pytest.raises(Exception, match="1 rows landed, 2 noted"):
         run(spark, scratch, store).awaitTermination()
-    assert sorted(store.read().collect()) == expected(spark)
-    log = incremental.batch_outcome_log(spark, f"{scratch}/outcomes")
-    assert {r.batch_id: (r.outcome, r.rows_loaded, r.rows_rejected) for r in log.collect()} == {
-        10: ("success", 2, 0), 11: ("success", 3, 0), 12: ("failed", None, 0), 13: ("success", 1, 1)}
-    kept = spark.read.parquet(f"{scratch}/quarantine").collect()
-    assert [r.record.ingest_seq for r in kept] == [7]
-    land(spark, f"{scratch}/landing/part=2", [(9, 10, L, "penang", "2026-07-01", 30.0, 20.0, 25.0, 0.0)])
-    run(spark, scratch, store).awaitTermination()
-    late = incremental.batch_outcome_log(spark, f"{scratch}/outcomes").where("batch_id = 10").first()
-    assert (late.outcome, late.error_message) == ("failed", "unknown station; rows loaded before stay stored")
+    assert sorted(store.read().collect()) == sorted(readings(spark).collect())
 
 
 def test_restart_after_crash_between_write_and_commit(spark, scratch):
@@ -119,8 +127,8 @@ def test_restart_after_crash_between_write_and_commit(spark, scratch):
             crashed.append(epoch_id)
             raise RuntimeError("simulated crash for the test")
 
-    land(spark, f"{scratch}/landing", [r for r in FEED if r[1] in (10, 11)])
-    land(spark, f"{scratch}/landing", [r for r in FEED if r[1] == 12])
+    deliver(spark, scratch, [r for r in FEED if r[1] in (10, 11)])
+    deliver(spark, scratch, [r for r in FEED if r[1] == 12])
     q = run(spark, scratch, store, after_write=crash_once)
     try:
         q.awaitTermination()
@@ -128,7 +136,7 @@ def test_restart_after_crash_between_write_and_commit(spark, scratch):
         pass
     assert crashed
     run(spark, scratch, store).awaitTermination()
-    land(spark, f"{scratch}/landing", [r for r in FEED if r[1] == 13])
+    deliver(spark, scratch, [r for r in FEED if r[1] == 13])
     run(spark, scratch, store).awaitTermination()
     run(spark, scratch, store).awaitTermination()
     assert sorted(store.read().collect()) == expected(spark)
