@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -54,6 +55,8 @@ _BORDERS = frozenset("ul ol dl table div article section body main aside blockqu
 # The end tags of these also end what is still open inside them.
 _ENDS_INNER = _BORDERS | frozenset("nav footer header form dialog menu".split())
 _WHITE = re.compile(r"\s+")
+# A document type may hold declarations in brackets; what is never closed reaches to the end.
+_DECLARATION = re.compile(r"<!\[CDATA\[.*?\]\]>|<!doctype[^>\[]*\[[^\]]*\]\s*>|<!.*?(?:>|\Z)", re.I | re.S)
 
 
 class Node:
@@ -73,9 +76,18 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("body", None)
+        self.root = Node("body", None)
+        # Open elements, and for each tag where they stand among them.
+        self.open = [self.root]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.unseen = ""
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Pass over declarations, unknown and damaged ones too; only comments have rules of their own."""
+        if self.rawdata.startswith("<!--", i):
+            return self.parse_comment(i)
+        return _DECLARATION.match(self.rawdata, i).end()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unseen or tag in ("html", "head", "body"):
             return
@@ -83,7 +95,7 @@ class _Reader(HTMLParser):
             self.unseen = tag
             return
         if tag == "br":
-            self.at.children.append(" ")
+            self.open[-1].children.append(" ")
             return
         if tag in VOID:
             return
@@ -91,8 +103,8 @@ class _Reader(HTMLParser):
             self._close({"p"}, _BORDERS)
         if tag in _ENDS_SAME:
             self._close(_ENDS_SAME[tag], _BORDERS - {"div"})
-        node = Node(tag, self.at)
-        if tag in _SIDE_TAGS or tag == "header" and not self._within("article"):
+        node = Node(tag, self.open[-1])
+        if tag in _SIDE_TAGS or tag == "header" and not self.places["article"]:
             node.side.add(f"<{tag}>")
             node.wraps = max(node.wraps, _SIDE_TAGS.get(tag, WRAPS))
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
@@ -101,8 +113,9 @@ class _Reader(HTMLParser):
             if names:
                 node.side.update(names)
                 node.wraps = max(node.wraps, WRAPS_LONG if any(map(_READERS_PART.search, names)) else WRAPS)
-        self.at.children.append(node)
-        self.at = node
+        self.open[-1].children.append(node)
+        self.places[tag].append(len(self.open))
+        self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
@@ -113,22 +126,15 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
-            self.at.children.append(data)
-
-    def _within(self, tag: str) -> bool:
-        node = self.at
-        while node and node.tag != tag:
-            node = node.parent
-        return node is not None
+            self.open[-1].children.append(data)
 
     def _close(self, tags: set[str], borders: frozenset[str]) -> None:
-        node = self.at
-        while node.parent and node.tag not in tags:
-            if node.tag in borders:
-                return
-            node = node.parent
-        if node.parent:
-            self.at = node.parent
+        """End the innermost open element of ``tags`` with all inside it, unless one of ``borders`` stands in between."""
+        place, border = (max((self.places[t][-1] for t in names if self.places[t]), default=0) for names in (tags, borders))
+        if place and place >= border:
+            for node in self.open[place:]:
+                self.places[node.tag].pop()
+            del self.open[place:]
 
 
 def _measure(root: Node) -> list[Node]:
