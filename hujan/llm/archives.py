@@ -14,10 +14,10 @@ to start inside them; keep files at the usual size (up to a gigabyte).
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,6 +31,8 @@ ARC_FIELDS = {1: ("uri", "ip", "date", "mime"),
 RECORD_END = "\r\n\r\n"
 # Records that are passed on together, in bytes.
 BATCH = 8 << 20
+# Compressed bytes that are unpacked at once.
+CHUNK = 1 << 14
 
 ARC_SCHEMA = ("record_id string, record_type string, uri string, ip string, captured string, mime string, truncated boolean, "
               "http_headers binary, payload binary, payload_bytes long, payload_digest string")
@@ -43,9 +45,53 @@ def sha1_name(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+class _Unzipped(io.RawIOBase):
+    """What gzip members hold, one after another; damaged or missing data ends it."""
+
+    def __init__(self, content: bytes):
+        self.content, self.at, self.rest = content, 0, b""
+        self.out, self.member = memoryview(b""), zlib.decompressobj(31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self.out:
+            if not self.rest:
+                self.rest = self.content[self.at:self.at + CHUNK]
+                self.at += CHUNK
+            if not self.rest:
+                return 0
+            try:
+                self.out = memoryview(self.member.decompress(self.rest))
+            except zlib.error:
+                self.at, self.rest = len(self.content), b""
+                return 0
+            # Nothing but a new member can follow one's end.
+            self.rest = self.member.unused_data.lstrip(b"\0")
+            if self.member.eof:
+                self.member = zlib.decompressobj(31)
+        size = min(len(buffer), len(self.out))
+        buffer[:size] = self.out[:size]
+        self.out = self.out[size:]
+        return size
+
+
 def _opened(content: bytes) -> io.BufferedIOBase:
-    raw = io.BytesIO(content)
-    return io.BufferedReader(gzip.GzipFile(fileobj=raw)) if content[:2] == b"\x1f\x8b" else raw
+    return io.BufferedReader(_Unzipped(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
+
+
+def _number(text: str | None) -> int | None:
+    return int(text) if text and text.isascii() and text.isdigit() else None
+
+
+def _taken(stream: io.BufferedIOBase, size: int) -> bytes:
+    """The next ``size`` bytes, or what is left of them; a false size takes no more memory than the file."""
+    parts = []
+    while size > 0 and (part := stream.read(min(size, BATCH))):
+        parts.append(part)
+        size -= len(part)
+    return b"".join(parts)
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -67,26 +113,31 @@ def arc_records(content: bytes, archive: str) -> Iterator[tuple]:
     """The records of one ARC file in the columns of ``ARC_SCHEMA``.
 
     Lines that are no record header are passed over. A record cut short by the
-    end of the file is kept and marked as truncated.
+    end of the file, or by damage to its compression, is kept and marked as
+    truncated. A version block without a length is passed over line by line, and
+    one of an unknown version changes nothing.
     """
     stream, version, number = _opened(content), 1, 0
     while line := stream.readline():
         fields = line.decode("utf-8", "replace").rstrip("\r\n")
         if fields.startswith("filedesc:"):
-            block = stream.read(int(fields.rsplit(" ", 1)[1]))
-            version = int(block.split(b" ", 1)[0])
+            size = _number(fields.rsplit(" ", 1)[-1])
+            block = stream.readline() if size is None else _taken(stream, size)
+            named = _number(block.split(b" ", 1)[0].decode("utf-8", "replace"))
+            version = named if named in ARC_FIELDS else version
             continue
         names = ARC_FIELDS[version]
         values = fields.rsplit(" ", len(names))
-        if len(values) <= len(names) or not values[-1].isdigit():
+        size = _number(values[-1])
+        if len(values) <= len(names) or size is None:
             continue
         held = dict(zip(names, values))
-        block = stream.read(int(values[-1]))
+        block = _taken(stream, size)
         headers, payload = _split_http(block)
         number += 1
         yield (f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{number}')}", "response" if headers else "resource",
                held["uri"], held["ip"], _timestamp(held["date"]),
-               held["mime"], len(block) < int(values[-1]), headers, payload, len(payload), sha1_name(payload))
+               held["mime"], len(block) < size, headers, payload, len(payload), sha1_name(payload))
 
 
 def _in_batches(records: Iterator[tuple], columns: list[str], size: int) -> Iterator[pd.DataFrame]:
@@ -169,7 +220,8 @@ def warc_records(content: bytes) -> Iterator[tuple]:
     """The records of one WARC file in the columns of ``WARC_SCHEMA``.
 
     Digest and length are computed from the payload where the record holds it,
-    and taken from its header fields for revisits.
+    and taken from its header fields for revisits. Records without a type, an id
+    or a length are passed over; damage ends a file.
     """
     stream = _opened(content)
     while line := stream.readline():
@@ -179,12 +231,15 @@ def warc_records(content: bytes) -> Iterator[tuple]:
         while (line := stream.readline().rstrip(b"\r\n")):
             name, _, value = line.decode("utf-8", "replace").partition(":")
             fields[name.lower()] = value.strip()
-        headers, payload = _split_http(stream.read(int(fields["content-length"])))
+        size = _number(fields.get("content-length"))
+        if size is None or not fields.get("warc-type") or not fields.get("warc-record-id"):
+            continue
+        headers, payload = _split_http(_taken(stream, size))
         revisit = fields["warc-type"] == "revisit"
         yield (fields["warc-record-id"].strip("<>"), fields["warc-type"], fields.get("warc-refers-to", "").strip("<>") or None,
-               fields.get("warc-target-uri"), fields["warc-date"], headers.decode("utf-8", "replace"),
-               int(fields["payload-length"]) if revisit else len(payload),
-               fields["warc-payload-digest"].partition(":")[2] if revisit else sha1_name(payload))
+               fields.get("warc-target-uri"), fields.get("warc-date"), headers.decode("utf-8", "replace"),
+               _number(fields.get("payload-length")) if revisit else len(payload),
+               fields.get("warc-payload-digest", "").partition(":")[2] or None if revisit else sha1_name(payload))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
