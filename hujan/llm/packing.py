@@ -8,12 +8,14 @@ worth adding. Pattern counts are rounded down, the few pieces left over are
 packed first-fit, and Spark hands the pieces their places by rank.
 
 Lengths are counted in units of ``capacity / UNITS`` tokens, so the program has at
-most ``UNITS`` rows whatever the number of documents.
+most ``UNITS`` rows whatever the number of documents. Short pieces, which would
+waste much of a unit, are first bundled and then packed like one longer piece.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -30,8 +32,12 @@ from hujan.plans.lineage import checkpointed
 from hujan.plans.sizing import small_side
 
 UNITS = 256
+# Pieces below the first number of units are bundled, up to the second.
+SHORT, BUNDLE = 4, 32
 END_OF_TEXT = 1
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# Also holds the marks that stand for one token wherever a text has them.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 # How the vocabulary's authors split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
@@ -53,13 +59,20 @@ class Encoder:
     def __init__(self, folder: str):
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
+            marks = {mark["content"]: mark["id"] for mark in json.load(file)["added_tokens"]}
+        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens=marks,
+                                     mergeable_ranks={token: rank for token, rank in ranks.items() if rank not in marks.values()})
+        self.encode = encoding.encode_ordinary
+        self.encode_marked = lambda text: encoding.encode(text, allowed_special="all")
+        # Texts that are encoded whole.
+        self.marked = re.compile("|".join(map(re.escape, marks)) or r"(?!)")
         self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.widths[list(ranks.values())] = [len(token) for token in ranks]
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encode(text), "<u4").tobytes()
+        return np.array((self.encode_marked if self.marked.search(text) else self.encode)(text), "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
         single = [w for w in words if not w or w[-1].isspace()]
@@ -81,7 +94,7 @@ class Encoder:
             while end < len(texts) and size < BLOCK:
                 size += len(texts[end])
                 end += 1
-            block = [None if LONG_SPACE.search(t) else t.split(" ") for t in texts[at:end]]
+            block = [None if LONG_SPACE.search(t) or self.marked.search(t) else t.split(" ") for t in texts[at:end]]
             new = {w for words in block if words for w in words[1:]}
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
@@ -95,7 +108,8 @@ class Encoder:
 def pieces(docs: DataFrame, key: str, text: str, folder: str, capacity: int) -> DataFrame:
     """Cut every document's tokens into pieces of at most ``capacity``.
 
-    ``part`` and ``place`` number the pieces of one size within a task.
+    ``part`` and ``place`` number the pieces of one size within a task. Pieces of
+    a bundle share their place and have an ``inner`` order.
     """
     unit = capacity // UNITS
 
@@ -104,21 +118,36 @@ def pieces(docs: DataFrame, key: str, text: str, folder: str, capacity: int) ->
         part, seen = TaskContext.get().partitionId(), Counter()
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for frame in frames:
-            rows = []
+            rows, short, size = [], [], 0
+
+            def deal(held: list[tuple]) -> None:
+                units = -(-sum(row[2] for row in held) // unit)
+                rows.extend((*row, part, units, seen[units], inner) for inner, row in enumerate(held))
+                seen[units] += 1
+
             for doc, ids in zip(frame["key"], encoder([t or "" for t in frame["text"]])):
                 tokens = ids + end
                 total = len(tokens) // 4
                 for start in range(0, total, capacity):
                     own = tokens[4 * start:4 * (start + capacity)]
-                    units = -(-len(own) // (4 * unit))
-                    rows.append((doc, start, len(own) // 4, zlib.crc32(own), total, part, units, seen[units]))
-                    seen[units] += 1
-            yield pd.DataFrame(rows, columns=["key", "start", "length", "ids_crc32", "doc_tokens", "part", "units", "place"]
+                    length = len(own) // 4
+                    row = (doc, start, length, zlib.crc32(own), total)
+                    if length >= SHORT * unit:
+                        deal([row])
+                        continue
+                    if size + length > BUNDLE * unit:
+                        deal(short)
+                        short, size = [], 0
+                    short.append(row)
+                    size += length
+            if short:
+                deal(short)
+            yield pd.DataFrame(rows, columns=["key", "start", "length", "ids_crc32", "doc_tokens", "part", "units", "place", "inner"]
                                ).astype({"key": frame["key"].dtype if rows else "object"})
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
-        cut, f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long, part int, units int, place long")
+        cut, f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long, part int, units int, place long, inner int")
 
 
 def _best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -223,7 +252,7 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int
     """
     spark = docs.sparkSession
     cut = checkpointed(pieces(docs, key, text, folder or os.environ["TOKENIZER_DIR"], capacity))
-    by_part = cut.groupBy("units", "part").agg(F.count(F.lit(1)).alias("n"))
+    by_part = cut.groupBy("units", "part").agg(F.count_if(F.col("inner") == 0).alias("n"))
     earlier = Window.partitionBy("units").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     by_part = checkpointed(by_part.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
     counts = {r["units"]: r["n"] for r in by_part.groupBy("units").agg(F.sum("n").alias("n")).collect()}
@@ -242,7 +271,7 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int
                     & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("until"))))
     within = F.col("rank") - F.col("first")
     placed = placed.select(
-        F.col("key").alias(key), "start", "length", "ids_crc32", "doc_tokens", "slot", "rank",
+        F.col("key").alias(key), "start", "length", "ids_crc32", "doc_tokens", "slot", "rank", "inner",
         (F.col("sequence") + F.floor(within / F.col("copies"))).cast("long").alias("sequence_id"))
-    before = Window.partitionBy("sequence_id").orderBy("slot", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("slot", "rank")
+    before = Window.partitionBy("sequence_id").orderBy("slot", "rank", "inner").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("slot", "rank", "inner")
