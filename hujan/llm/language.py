@@ -13,6 +13,7 @@ expectation) and keeps the ``MAX_ENTRIES`` most frequent words and n-grams.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,7 +28,9 @@ LONGEST_GRAM = 5
 REMEMBERED = 100_000
 UNDETERMINED = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Fractions, superscripts and Roman numerals count as parts of words in patterns, but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 def _grams(word: str, n: int) -> list[str]:

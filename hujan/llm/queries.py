@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from hujan.llm import (common_lines, hard_negatives, html_text, language, mixing, near_duplicates, packing, repeats, spelling,
                        toxicity, vector_search)
-from hujan.llm.storage import bounded, stored
+from hujan.llm.storage import bounded, bounded_by, stored
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -69,7 +69,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, with a quarter of them held out from learning."""
     docs = _read(spark, base_dir, "documents")
     known = docs.where((_fold(4) != 2) & F.col("lang").isNotNull())
-    model = language.fit(bounded(known, "doc_id", language.MAX_LABELLED), "text", "lang")
+    model = language.fit(bounded_by(known, "doc_id", "lang", language.MAX_LABELLED), "text", "lang")
     held_out = F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out")
     return language.predict(docs.select("doc_id", held_out, "text"), "text", model).drop("text")
 

@@ -13,6 +13,20 @@ def bounded(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def bounded_by(rows: DataFrame, key: str, group: str, limit: int) -> DataFrame:
+    """About ``limit`` of the rows at most, with an equal part of it for each value of ``group``.
+
+    A rare value keeps all its rows. There is one count for each value, so
+    ``group`` is a column of few values, such as a language.
+    """
+    counts = {r[0]: r[1] for r in rows.groupBy(group).count().collect()}
+    if not counts:
+        return rows
+    shares = F.create_map(*[F.lit(x) for value, n in counts.items()
+                            for x in (value, int(min(1.0, limit / len(counts) / n) * 1_000_000))])
+    return rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < shares[F.col(group)])
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
 
