@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from hujan.llm.near_duplicates import _compare, components
+from hujan.llm.near_duplicates import _compare, components, set_pieces
 from hujan.llm.shingles import MinHash, shingle_sets
 from hujan.llm.storage import stored
 
@@ -91,11 +91,7 @@ def resembling(docs: DataFrame, key: str, text: str, least: float = 0.8) -> Data
                       .select("group", "node", F.coalesce("label", "node").alias("label")))
     mixed = labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
 
-    @F.pandas_udf("binary")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([s.tobytes() for s in shingle_sets(texts, WORDS)], dtype=object)
-
-    sets = rows.select(F.xxhash64("key").alias("node"), shingles("text").alias("shingles"))
+    sets = set_pieces(rows.select(F.xxhash64("key").alias("node"), "text"), WORDS)
     links = _compare(labelled.join(mixed.select("group"), "group"), sets, round(100 * least, 6)).distinct()
     names = rows.select("key", F.xxhash64("key").alias("node"))
     named = (links.join(names.select(F.col("node").alias("x"), F.col("key").alias("a")), "x")

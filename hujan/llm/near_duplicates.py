@@ -109,6 +109,23 @@ def _links(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     return out
 
 
+def set_pieces(texts: DataFrame, words: int) -> DataFrame:
+    """The full shingle set of each ``node``, in pieces; ``texts`` has ``node`` and ``text``."""
+
+    def full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["node", "size", "piece", "shingles"]
+        for frame in frames:
+            out = []
+            for node, held in zip(frame["node"], shingle_sets(frame["text"], words)):
+                out += [(node, len(held), i, held[i:i + PIECE].tobytes()) for i in range(0, len(held), PIECE)]
+                if len(out) >= 2000:
+                    yield pd.DataFrame(out, columns=names)
+                    out = []
+            yield pd.DataFrame(out, columns=names)
+
+    return stored(texts.mapInPandas(full_sets, "node long, size long, piece int, shingles binary"))
+
+
 def _compare(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links within each group of nodes; ``groups`` has group, node and label."""
     groups = groups.join(sets.where("piece = 0").select("node", "size"), "node")
@@ -201,21 +218,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     chosen = (rows.join(involved, "node").groupBy("node")
               .agg(F.min(F.struct("key", "text_hash")).alias("d")).select("node", "d.*"))
 
-    def full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["node", "size", "piece", "shingles"]
-        for frame in frames:
-            out = []
-            for node, held in zip(frame["node"], shingle_sets(frame["text"], words)):
-                out += [(node, len(held), i, held[i:i + PIECE].tobytes()) for i in range(0, len(held), PIECE)]
-                if len(out) >= 2000:
-                    yield pd.DataFrame(out, columns=names)
-                    out = []
-            yield pd.DataFrame(out, columns=names)
-
     texts = source.alias("s").join(chosen.alias("c"), F.col("s.key").eqNullSafe(F.col("c.key"))
                                    & (F.col("s.text_hash") == F.col("c.text_hash"))).select("c.node", "s.text")
     # Repeated rows have equal texts, so one of them does.
-    sets = stored(texts.dropDuplicates(["node"]).mapInPandas(full_sets, "node long, size long, piece int, shingles binary"))
+    sets = set_pieces(texts.dropDuplicates(["node"]), words)
 
     # First pass: each node with its most frequent leader.
     shared = members.groupBy("node", "leader").agg(F.count(F.lit(1)).alias("times")).where("node != leader")

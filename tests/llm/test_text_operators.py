@@ -10,6 +10,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from hujan.llm import (archives, fingerprints, html_text, language, mixing, near_duplicates, packing, queries, repeats,
                        toxicity, vector_search)
 from hujan.llm.shingles import shingle_sets
+from hujan.llm.storage import bounded_by
 
 DOCS = "doc_id long, text string, source string, size string"
 
@@ -120,7 +122,7 @@ def test_packing_covers_every_token_once(spark, odd_texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [*odd_texts, "a   b", "end  ", "\n\n \n x", "don't  it's 12\n\n\nq"]
+    texts = [*odd_texts, "a   b", "end  ", "\n\n \n x", "don't  it's 12\n\n\nq", "a <|endoftext|> b<|endoftext|>", "<|endoftext"]
     found = packing.pack(rows(spark, texts)).collect()
     for i, text in enumerate(texts):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_OF_TEXT], "<u4")
@@ -136,6 +138,13 @@ def test_packing_covers_every_token_once(spark, odd_texts):
         assert end <= 2048
 
 
+def test_short_texts_fill_their_sequences(spark):
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "one").alias("text"))
+    found = packing.pack(docs)
+    tokens, sequences = found.agg(F.sum("length"), F.countDistinct("sequence_id")).first()
+    assert found.count() == 9000 and sequences <= tokens / 2048 + 2
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_patterns_cover_the_histogram_with_little_waste(seed):
     r = random.Random(seed)
@@ -236,6 +245,22 @@ def test_side_parts_are_left_out_unless_they_hold_the_article(page):
     assert text == "Short" or [line for line in text.split("\n") if line != "Our motto"] == ARTICLE[3:-4].split("</p><p>")
 
 
+@pytest.mark.parametrize("declaration", [
+    "<![ x", "<![foo[ x ]]>", "<![endif]-->", "<!DOCTYPE html [ <!ENTITY a 'b'> ]>", "<![CDATA[ a > b ]]>", "<!", "<!>", "<!-- a > b -->"])
+def test_declarations_are_no_text(declaration):
+    text = "Some words of an article. " * 9
+    assert html_text.main_text(f"<div><p>{text}</p></div> {declaration}") == text.strip()
+    if declaration.endswith(">"):
+        assert html_text.main_text(f"{declaration}<div><p>{text}</p></div>") == text.strip()
+
+
+@pytest.mark.parametrize("tags", ["<b>", "</i>", "<b></i>", "<div>", "<li><b></li>"])
+def test_unmatched_tags_take_linear_time(tags):
+    start = time.process_time()
+    assert html_text.main_text("<ul><li><ol>" + tags * 100_000 + "<p>" + "Some words of an article. " * 9) != ""
+    assert time.process_time() - start < 30
+
+
 def test_bare_text_beside_the_densest_element_is_kept():
     bare = "This paragraph stands directly in the page, with <i>only</i> line breaks around it.<br><br>"
     page = f'{bare}<a href="/">Home</a><div>{ARTICLE}</div>{bare}<div><a href="/2">Next</a></div>By me<hr>'
@@ -264,6 +289,27 @@ def test_arc_files_become_warc_files(spark, scratch):
     assert found[0]["refers_to"] == found[3]["refers_to"] == found[4]["record_id"]
 
 
+def test_damaged_archives_keep_their_readable_records():
+    about = "1 0 Test\n"
+    blocks = [b"HTTP/1.0 200 OK\r\n\r\n" + random.Random(i).randbytes(60_000) for i in range(3)]
+    records = [f"http://x.test/{i} 192.0.2.1 20010101000000 text/html {len(b)}\n".encode() + b + b"\n" for i, b in enumerate(blocks)]
+    whole = f"filedesc://f.arc 0.0.0.0 20010101000000 text/plain {len(about)}\n{about}\n".encode() + b"".join(records)
+
+    def found(content):
+        return [(r[2][-1], r[6], r[9]) for r in archives.arc_records(content, "f.arc")]
+
+    complete = [(str(i), False, 60_000) for i in range(3)]
+    assert found(whole) == found(gzip.compress(whole)) == found(b"".join(map(gzip.compress, [whole[:99], whole[99:]]))) == complete
+    broken = found(gzip.compress(whole)[:150_000])
+    assert broken[:2] == complete[:2] and broken[2][:2] == ("2", True) and 0 < broken[2][2] < 60_000
+    assert found(whole.replace(b"1 0 Test", b"7 0 Test")) == complete
+    assert found(whole.replace(b"text/plain 9", b"text/plain ?")) == complete
+    assert found(records[0] + b"http://x.test/1 192.0.2.1 20010101000000 text/html " + b"9" * 30 + b"\nrest") == [complete[0], ("1", True, 4)]
+    warc = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <a>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    damaged = warc.replace(b"Content-Length: 3", b"Content-Length: x") + warc + warc.replace(b"WARC-Type", b"Type") + gzip.compress(warc)
+    assert [(r[0], r[6]) for r in archives.warc_records(damaged)] == [("a", 3)]
+
+
 def test_plain_archives_in_subfolders_are_read(spark, scratch):
     for name, opened in (("a.arc.gz", gzip.open), ("2001/b.arc", open), ("2001/05/c.ARC", open)):
         os.makedirs(os.path.dirname(f"{scratch}/arc/{name}"), exist_ok=True)
@@ -297,6 +343,20 @@ def test_language_falls_back_to_word_parts(spark):
     assert [r["lang_pred"] for r in language.predict(docs, "text", model).collect()] == ["en", "de", "und", "und"]
 
 
+def test_numerals_are_no_letters(spark):
+    learned = rows(spark, ["the house", "das haus"], source=lambda i: ["en", "de"][i])
+    model = language.fit(learned, "text", "source")
+    texts = ["½", "² ①", "Ⅷ", "12 --", None, "½ haus"]
+    found = language.predict(rows(spark, texts), "text", model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["und"] * 5 + ["de"]
+
+
+def test_rare_languages_keep_their_rows(spark):
+    docs = spark.range(5000).withColumn("lang", F.when(F.col("id") % 1000 == 0, "rare").otherwise("common"))
+    kept = {r["lang"]: r["count"] for r in bounded_by(docs, "id", "lang", 400).groupBy("lang").count().collect()}
+    assert kept["rare"] == 5 and 100 < kept["common"] < 300
+
+
 def test_held_out_accuracy(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     guessed = queries.document_languages(spark, sf01).where("held_out").join(docs, "doc_id")
@@ -315,3 +375,19 @@ def test_empty_tables(spark):
     assert vector_search.nearest(vectors, vectors).count() == 0
     assert toxicity.fit(empty.withColumn("label", F.lit(1)), "text", "label") == ({}, 0.0)
     assert language.predict(empty, "text", language.fit(empty, "text", "source")).count() == 0
+
+
+def test_long_repeats_match_brute_force(spark, odd):
+    """Every 400-byte window of the given documents, counted one by one."""
+    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"]) for r in queries.unrepeated_documents(spark, odd).collect()}
+    texts = {r["doc_id"]: (r["text"] or "").encode() for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    windows = Counter(hash(data[i:i + 400]) for data in texts.values() for i in range(len(data) - 399))
+    for doc, data in texts.items():
+        covered = np.zeros(len(data) + 1, int)
+        for i in range(len(data) - 399):
+            if windows[hash(data[i:i + 400])] > 1:
+                covered[i] += 1
+                covered[i + 400] -= 1
+        gone = np.cumsum(covered)[:len(data)] > 0
+        spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
+        assert found[doc] == (len(data), int(gone.sum()), spans)
