@@ -39,7 +39,7 @@ MISS = 1e-9
 # Nodes and shingles of a block, and shingles of a piece.
 BLOCK = 512
 BLOCK_SHINGLES = 1 << 20
-PIECE = 256
+PIECE = 512
 
 
 def _band_keys(signature: np.ndarray) -> np.ndarray:
