@@ -13,7 +13,6 @@ expectation) and keeps the ``MAX_ENTRIES`` most frequent words and n-grams.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,9 +27,18 @@ LONGEST_GRAM = 5
 REMEMBERED = 100_000
 UNDETERMINED = "und"
 
-# Fractions, superscripts and Roman numerals count as parts of words in patterns, but are no letters.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_RUN = re.compile(r"[^\W\d_]+")
+
+
+def _words(text: str) -> list[str]:
+    """The runs of letters, in lower case. The pattern also takes numerals such as ½ and Ⅷ, which are no letters."""
+    out = []
+    for run in _RUN.findall(text.lower()):
+        if run.isalpha():
+            out.append(run)
+        else:
+            out += "".join(c if c.isalpha() else " " for c in run).split()
+    return out
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -42,7 +50,7 @@ def _counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         found: Counter = Counter()
         for lang, texts in frame.groupby("lang")["text"]:
-            words = Counter(w for t in texts if t for w in _WORD.findall(t.lower()))
+            words = Counter(w for t in texts if t for w in _words(t))
             for word, times in words.items():
                 found[lang, 0, word] += times
                 for n in range(1, LONGEST_GRAM + 1):
@@ -112,7 +120,7 @@ def predict(docs: DataFrame, text: str, model: Model) -> DataFrame:
         for texts in batches:
             out = []
             for value in texts:
-                held = _WORD.findall(value.lower()) if value else []
+                held = _words(value) if value else []
                 if not held or not model.langs:
                     out.append((UNDETERMINED, 0.0))
                     continue
