@@ -25,26 +25,28 @@ def daily_load_audit(responses: DataFrame, cities: DataFrame) -> DataFrame:
 
     One pass over the responses: each body is parsed once and exploded with
     an outer explode, so a malformed response still yields one (row-less)
-    line that is counted as bad.
+    line that is counted as bad. Fetches of several days are told apart only in
+    the counts per fetch, so no body is shuffled; their bodies aren't parsed.
     """
-    one_day = responses.groupBy("fetch_id").agg(
-        F.bool_and(F.col("start_date") == F.col("end_date")).alias("one_day"))
-    c = archive.classified(responses.join(one_day.where("one_day"), "fetch_id", "left_semi"))
+    one_day = F.col("start_date") == F.col("end_date")
+    body = F.when(F.coalesce(one_day, F.lit(True)), F.col("body"))
+    c = archive.classified(responses.withColumns({"one_day": one_day, "body": body}))
     exploded = c.select(
-        "fetch_id", "city_name", "problem", "p",
+        "fetch_id", "city_name", "one_day", "problem", "p",
         F.posexplode_outer(F.when(F.col("problem").isNull(), F.col("p.daily.time")))
         .alias("position", "reading_date"))
     rows = exploded.select(
-        "fetch_id", "city_name", "reading_date", "problem",
+        "fetch_id", "city_name", "reading_date", "one_day", "problem",
         F.col("position").isNotNull().alias("is_row"),
         *[F.get(F.col(f"p.daily.{MEASURE_SOURCES[m]}"), F.col("position")).alias(m) for m in MEASURES])
     names = cities.select("city_name", F.lit(True).alias("__known"))
     flagged = dimension_join(rows, names, "city_name", "left").select(
-        "fetch_id", "problem",
+        "fetch_id", "one_day", "problem",
         (F.col("is_row") & rules.is_valid()).alias("valid"),
         F.col("__known").isNull().alias("unknown"),
         (~loading.is_storable()).alias("unstorable"))
     per_fetch = flagged.groupBy("fetch_id").agg(
+        F.bool_and("one_day").alias("one_day"),
         F.count_if(F.col("problem").isNotNull()).alias("bad"),
         F.count_if("valid").alias("valid_rows"),
         F.count_if(F.col("valid") & F.col("unknown")).alias("unknown_rows"),
@@ -56,7 +58,7 @@ def daily_load_audit(responses: DataFrame, cities: DataFrame) -> DataFrame:
              .when(F.col("unstorable_rows") > 0, F.concat(F.lit("LoadError: value cannot be stored ("),
                                                            F.col("unstorable_rows").cast("string"),
                                                            F.lit(")"))))
-    return per_fetch.select(
+    return per_fetch.where("one_day").select(
         "fetch_id",
         F.when(error.isNull(), F.lit("success")).otherwise(F.lit("failed")).alias("status"),
         F.when(error.isNull(), F.col("valid_rows")).cast("long").alias("rows_loaded"),
