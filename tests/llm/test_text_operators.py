@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import itertools
 import os
+import math
 import random
 import re
 import time
@@ -145,6 +146,19 @@ def test_short_texts_fill_their_sequences(spark):
     assert found.count() == 9000 and sequences <= tokens / 2048 + 2
 
 
+@pytest.mark.parametrize("seed", [7, 8])
+def test_patterns_cover_millions_of_pieces(seed):
+    r = random.Random(seed)
+    counts = {size: int(40000 * math.exp(-size / 90) * r.uniform(0.8, 1.2)) for size in range(4, 256)} | {256: 900000}
+    covered = Counter()
+    plan = packing.patterns(counts)
+    for pattern, times in plan:
+        assert sum(size * n for size, n in pattern.items()) <= 256
+        covered.update({size: n * times for size, n in pattern.items()})
+    assert covered == counts
+    assert sum(n for _, n in plan) <= 1.003 * sum(s * n for s, n in counts.items()) / 256
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_patterns_cover_the_histogram_with_little_waste(seed):
     r = random.Random(seed)
