@@ -57,6 +57,20 @@ def moving_avg_pivot(readings: DataFrame, cities: DataFrame, city_names: list[st
     return wide.toDF("reading_date", *column_names(cities, names))
 
 
+def moving_avg_maps(readings: DataFrame, cities: DataFrame, city_names: list[str] | None = None) -> DataFrame:
+    """The wide data for any number of stations: a row per ISO day, averages by station name in one map.
+
+    All stations are held, or those listed. A station without an average on a day is not in its map.
+    """
+    mov = analysis.moving_avg_temp(readings, cities)
+    if city_names:
+        mov = mov.where(F.col("city_name").isin(city_names))
+    cells = mov.groupBy("reading_date", "city_name").agg(F.first("temp_7day_avg_c").alias("average"))
+    held = F.when(F.col("average").isNotNull(), F.struct("city_name", "average"))
+    return cells.groupBy(F.date_format("reading_date", "yyyy-MM-dd").alias("reading_date")).agg(
+        F.map_from_entries(F.sort_array(F.collect_list(held))).alias("temp_7day_avg_c"))
+
+
 def column_names(cities: DataFrame, names: list[str]) -> list[str]:
     """A column name for each station name, unique whatever the case of letters."""
     same = Counter(name.lower() for name in ["reading_date", *names])

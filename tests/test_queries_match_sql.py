@@ -133,3 +133,12 @@ def test_moving_avg_pivot_has_a_column_for_every_station(spark, folder):
 def spark_rows_from(rows):
     from tests.compare import norm
     return [tuple(norm(x) for x in r) for r in rows]
+
+
+def test_moving_avg_pivot_holds_more_stations_than_columns(spark, folder, monkeypatch):
+    rows = jobs.moving_avg_temp(spark, folder).collect()
+    monkeypatch.setattr(jobs, "MOST_COLUMNS", 3)
+    found = jobs.moving_avg_pivot(spark, folder).collect()
+    assert sorted(day for day, _ in found) == sorted({str(r.reading_date) for r in rows})
+    assert {(day, name, average) for day, held in found for name, average in held.items()} == {
+        (str(r.reading_date), r.city_name, r.temp_7day_avg_c) for r in rows if r.temp_7day_avg_c is not None}
