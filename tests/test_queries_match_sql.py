@@ -130,6 +130,12 @@ def test_moving_avg_pivot_has_a_column_for_every_station(spark, folder):
     assert len({name.lower() for name in wide.columns}) == named + 1
 
 
+def test_duplicate_deliveries_sorts_nothing_before_the_shuffle(spark, folder):
+    found = jobs.duplicate_deliveries(spark, folder)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Sort" not in plan[plan.index("Exchange"):], plan
+
+
 def spark_rows_from(rows):
     from tests.compare import norm
     return [tuple(norm(x) for x in r) for r in rows]
