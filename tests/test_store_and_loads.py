@@ -12,13 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hujan.operators import analysis, audit
+from hujan.operators import analysis, audit, loading
 from hujan.plans import loads
 from hujan.plans.runlog import RunLog
 from hujan.plans.storage import ConstraintError, ReadingsStore
 from hujan.plans.views import VIEW_NAMES, publish_views
 from hujan.schemas import ARCHIVE_RESPONSES, CITIES, MEASURE_TYPES, MEASURES, RAW_READINGS, READINGS
-from hujan.sources import archive
+from hujan.sources import archive, tables
 
 T0 = dt.datetime(2026, 1, 1)
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -117,6 +117,28 @@ def test_older_feed_position_never_undoes_a_later_one(spark, store):
     assert row.temp_max_c == D("35.0")
 
 
+def test_the_latest_of_several_positions_counts(spark, store):
+    schema = ("city_id long, reading_date date, temp_max_c decimal(4,1), temp_min_c decimal(4,1), "
+              "temp_mean_c decimal(4,1), rainfall_mm decimal(6,1), source_seq long")
+    day = dt.date(2026, 7, 1)
+    rows = [(1, day, D(t), D("20.0"), D("25.0"), D("0.0"), seq) for t, seq in [("35.0", 11), ("36.0", 12), ("36.0", 12), ("34.0", 10)]]
+    assert store.merge(spark.createDataFrame(rows, schema), loaded_at=NOW) == 1
+    assert [r.temp_max_c for r in store.read().where("city_id = 1 AND reading_date = '2026-07-01'").collect()] == [D("36.0")]
+    assert store.read().count() == 4
+
+
+def test_a_merge_shuffles_rows_once(spark, store):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        merged = store._merged(store._scan(), store._scan())
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange") == 1
+    assert merged.count() == 4
+
+
 def test_interrupted_publish_is_finished_by_recover(spark, store):
     staged = os.path.join(store.staging, "interrupted")
     rows = store._partition_values(spark.createDataFrame(
@@ -231,10 +253,17 @@ def test_batch_upsert_fails_whole_on_unknown_station(spark, store):
     assert store.read().where(F.col("city_id") == 9).count() == 1
 
 
+def test_deciding_on_batches_shuffles_no_station_days(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    raw, stations = tables.raw_readings(spark, base), tables.cities(spark, base)
+    found = loading.batch_decisions(raw, stations)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(found.collect()) == sorted(loading.batch_outcomes(raw, stations).select(*found.columns).collect())
+
+
 def test_bucketed_store_merges_like_a_plain_one(spark, scratch):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     from hujan.operators import outcomes
-    from hujan.sources import tables
     readings = tables.readings(spark, base)
     raw, cities_df = tables.raw_readings(spark, base), tables.cities(spark, base)
     writes = outcomes.feed_writes(raw, cities_df)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal as D
 
@@ -142,6 +143,30 @@ def test_restart_after_crash_between_write_and_commit(spark, scratch):
     assert sorted(store.read().collect()) == expected(spark)
 
 
+def test_a_micro_batch_written_whole_is_not_written_again(spark, scratch):
+    store = ReadingsStore(spark, f"{scratch}/store")
+    store.create(readings(spark))
+    deliver(spark, scratch, FEED)
+
+    def crash(epoch_id):
+        raise RuntimeError("simulated crash for the test")
+
+    with pytest.raises(Exception, match="simulated crash"):
+        run(spark, scratch, store, after_write=crash).awaitTermination()
+    written = sorted(glob.glob(f"{store.data}/*/*.parquet"))
+    run(spark, scratch, store).awaitTermination()
+    assert sorted(glob.glob(f"{store.data}/*/*.parquet")) == written
+    assert sorted(store.read().collect()) == expected(spark)
+
+
+def test_a_delivery_is_not_shuffled(spark, scratch):
+    raw = spark.createDataFrame(FEED, RAW_READINGS).coalesce(1)
+    landing.land(raw, f"{scratch}/landing")
+    assert len(glob.glob(f"{scratch}/landing/data/*/*.parquet")) == 1
+    found = {r.batch_id: (len(r.files), r.rows) for r in spark.read.parquet(f"{scratch}/landing/notes").collect()}
+    assert found == {10: (1, 2), 11: (1, 3), 12: (1, 2), 13: (1, 2)}
+
+
 def test_monitors_equal_their_batch_queries(spark, scratch):
     raw = spark.createDataFrame(FEED, RAW_READINGS)
     for batch in (10, 11, 12, 13):
