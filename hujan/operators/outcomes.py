@@ -65,17 +65,15 @@ def daily_load_audit(responses: DataFrame, cities: DataFrame) -> DataFrame:
         error.alias("error_message"))
 
 
-def feed_writes(raw: DataFrame, cities: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+def feed_writes(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Final stored values of every station day written by a successful landed batch.
 
     Per ``(city_id, reading_date)``: the rounded measures of the valid row with
     the largest ``ingest_seq`` among all successful batches, and that position.
-    ``loaded`` names these batches (``batch_id``) where they are known already.
     """
     # One row per successful batch, materialised so its size is known: it is
     # broadcast when small and shuffle-joined otherwise.
-    ok = loaded if loaded is not None else checkpointed(
-        loading.batch_outcomes(raw, cities).where(F.col("outcome") == "success").select("batch_id"))
+    ok = checkpointed(loading.batch_decisions(raw, cities).where("outcome = 'success'").select("batch_id"))
     valid = raw.join(small_side(ok), "batch_id", "left_semi").where(rules.is_valid())
     latest = valid.groupBy("city_name", "reading_date").agg(
         F.max_by(F.struct("ingest_seq", *MEASURES), F.col("ingest_seq")).alias("w"))

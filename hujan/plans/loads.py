@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from hujan import session as S
 from hujan.functions import rules
 from hujan.functions.dates import period, today_at_offset
-from hujan.operators import analysis, loading, outcomes, quality
+from hujan.operators import analysis, loading, quality
 from hujan.plans.runlog import RunLog
 from hujan.plans.sizing import dimension_join, small_side
 from hujan.plans.storage import ReadingsStore
@@ -244,7 +244,7 @@ def load_feed(spark: SparkSession, store: ReadingsStore, raw: DataFrame, cities:
     The store ends as the incremental load would leave it, batch after batch.
     Each batch's outcome and the rejected rows are written to new folders.
     """
-    decided = loading.batch_outcomes(raw, cities)
+    decided = loading.batch_decisions(raw, cities)
     cause = F.coalesce(*[F.when(F.col(c) > 0, F.format_string(f"{text} (%d)", c)) for c, text in
                          [("unknown_rows", "unknown station"), ("unstorable_rows", "value cannot be stored")]])
     decided.select("batch_id", "landed_at", "outcome", F.when(cause.isNull(), F.col("valid_rows")).alias("rows_loaded"),
@@ -252,7 +252,8 @@ def load_feed(spark: SparkSession, store: ReadingsStore, raw: DataFrame, cities:
                    cause.alias("error_message")).write.parquet(outcomes_path)
     quality.rejected_readings(raw).write.parquet(quarantine_path)
     loaded = spark.read.parquet(outcomes_path).where("outcome = 'success'").select("batch_id")
-    return store.merge(outcomes.feed_writes(raw, cities, loaded), loaded_at=now)
+    valid = raw.join(small_side(loaded), "batch_id", "left_semi").where(rules.is_valid())
+    return store.merge(loading.positioned(valid, cities), loaded_at=now)
 
 
 def station_report(spark: SparkSession, store: ReadingsStore, raw: DataFrame, cities: DataFrame,
