@@ -6,6 +6,7 @@ All vectors, words and lines here are made up for the tests.
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ import numpy as np
 import pytest
 
 from hujan.llm import common_lines, hard_negatives, spelling
+from hujan.llm.shingles import shingle_sets
 
 VECTORS = "vec_id long, label int, embedding array<float>, score string"
 
@@ -150,3 +152,13 @@ def test_every_hash_has_its_own_place():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64))
     places = common_lines.PerfectHash.of(keys).places(keys)
     assert sorted(places.tolist()) == list(range(len(keys)))
+
+
+def test_hashing_texts_takes_little_memory():
+    texts = [" ".join(f"word{i * j}" for i in range(1000)) for j in range(400)]
+    tracemalloc.start()
+    try:
+        assert sum(len(found) > 0 for found in shingle_sets(texts, 5)) == 400
+        assert tracemalloc.get_traced_memory()[1] < 24 << 20
+    finally:
+        tracemalloc.stop()
